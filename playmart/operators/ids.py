@@ -15,21 +15,28 @@ from pyspark.sql import functions as F
 
 
 def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str,
-                   coarse: Column | None = None) -> DataFrame:
+                   coarse: Column | None = None, materialize: bool = True) -> DataFrame:
     """Add ``id_col``: each row's 0-based position in ``order_cols`` ascending, nulls last.
 
     The first order column must not be NULL; it groups the rows (keep it fine-grained, such
     as a timestamp). ``coarse`` maps that column to a bucket (default: its day), used for the
     running total of group sizes. Identical rows are interchangeable, so the ids are stable
     across reruns and partitionings.
+
+    The input is read twice (rows and group sizes). With ``materialize`` and a checkpoint
+    folder set on the session, it is first checkpointed there, so an expensive input such
+    as a join is computed once and a lost executor does not recompute it.
     """
     first, rest = order_cols[0], order_cols[1:]
+    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
     if coarse is None:
         coarse = F.to_date(F.col(first))
+    clustered = df.repartition(first)
     within = Window.partitionBy(first).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
-    numbered = df.withColumn("_rank_in_group", F.row_number().over(within) - F.lit(1))
+    numbered = clustered.withColumn("_rank_in_group", F.row_number().over(within) - F.lit(1))
 
-    group_sizes = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+    group_sizes = clustered.groupBy(first).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_bucket", coarse)
     bucket_sizes = group_sizes.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
     # One row per bucket (a day): bounded by the time span, not by the data volume.

@@ -70,23 +70,29 @@ def dim_time(staged_logs: DataFrame) -> DataFrame:
     return seconds.select("start_time", *[parts[c].alias(c) for c in DIM_TIME.columns[1:]])
 
 
-def matched_plays_rows(staged_logs: DataFrame, staged_songs: DataFrame) -> DataFrame:
+def matched_plays_rows(staged_logs: DataFrame, staged_songs: DataFrame,
+                       extra: list[str] = ()) -> DataFrame:
     """Plays left-joined to every catalog record with equal upper-cased artist and title."""
     play_rows = plays(staged_logs).select(
         F.col("ts").alias("start_time"), "user_id", "level", "session_id", "location",
-        "user_agent", "artist", "song")
+        "user_agent", "artist", "song", *extra)
     return left_join_ignore_case(
         play_rows, staged_songs,
         keys=[("artist", "artist_name"), ("song", "title")],
         right_columns=["song_id", "artist_id"])
 
 
-def fact_rows(staged_logs: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Fact rows before numbering: one per play and matching catalog record."""
-    joined = matched_plays_rows(staged_logs, staged_songs)
+def fact_rows(staged_logs: DataFrame, staged_songs: DataFrame,
+              extra: list[str] = ()) -> DataFrame:
+    """Fact rows before numbering: one per play and matching catalog record.
+
+    ``extra`` names staged log columns carried along (such as a load date).
+    """
+    joined = matched_plays_rows(staged_logs, staged_songs, extra)
     return joined.select(
         "start_time", F.year("start_time").alias("year"), F.month("start_time").alias("month"),
-        "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent")
+        "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
+        *extra)
 
 
 def number_fact(rows: DataFrame, repeatable_ids: bool = True) -> DataFrame:

@@ -23,7 +23,12 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB query for ``name``: the staging CTEs followed by its own body."""
-    body = _read(name).strip()
+    return with_staging(_read(name))
+
+
+def with_staging(body: str) -> str:
+    """A DuckDB query whose body can use the staged and star-schema CTEs."""
+    body = body.strip()
     prelude = _read("staged_inputs").strip()
     if body.startswith(","):
         return f"WITH {prelude}{body}"

@@ -9,7 +9,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 def data_dir(scale: str = "sf0.01") -> str:
-    """Folder of the raw tables at one scale; TEST_DATA_DIR holds sf0.001, sf0.01, sf0.1."""
+    """Folder of the raw tables at one scale; TEST_DATA_DIR holds sf0.001, sf0.01, sf0.1
+    and odd (a small copy with nulls, repeated rows and repeated keys)."""
     root = os.environ["TEST_DATA_DIR"]
     return str(Path(root) / scale)
 

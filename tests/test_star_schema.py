@@ -11,7 +11,8 @@ QUERIES = ["stage_songs", "stage_logs", "dim_songs", "dim_artists", "dim_users",
            "fact_songplays", "matched_plays", "duplicate_keys"]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+# "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)

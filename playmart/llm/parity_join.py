@@ -15,8 +15,8 @@ at least the threshold times t, and they differ in at most (s + t) * (1 - j) / (
   difference from below, and then by their full sets.
 
 A group of copies must not cause all its pairs to be compared. Equal sets count as one node.
-Members of a key are first compared with one of them; what is still apart after these links
-is then compared among each other, leaving out the key's largest component.
+Members of a key are first compared with one of them. Those still apart are compared with a text
+of the key's largest component, and what is then left with each other across components.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.exchange import deal, gather, regroup, run_starts
@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 KEYS = 64
 SKETCH_BITS = 1024
-CROWDED = 50
+CROWDED = 20
 FEW = 3
 _HASH_BITS = np.uint64(53)
 _TEXT_SHIFT = np.uint64(11)
@@ -204,36 +204,58 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      leader=_long(leaders[shared]))
 
 
-def _pairs_apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a key's members that are in different components, apart from those with the leader.
-
-    A key shared by very many texts mostly stands for a passage that they quote. Linked texts
-    share more than ``FEW`` keys (fewer with a probability below one in 10**8), so a text with
-    at most ``FEW`` crowded keys meets its partners at another key and leaves the crowded ones.
-    """
-    placed = members.join(components, "node")
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of keys that join several components; ``main`` is the key's largest one."""
+    placed = members.join(components, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(
         F.mode("component").alias("main"), F.count_distinct("component").alias("components")).where(
         "components > 1")
-    placed = placed.join(mixed, "key")
-    crowded = placed.where(F.col("components") > CROWDED).groupBy("node").agg(F.count("*").alias("crowded"))
-    placed = placed.join(crowded, "node", "left").where(
-        (F.col("components") <= CROWDED) | (F.col("crowded") > FEW))
-    few = placed.where("component != main").selectExpr("key", "leader", "node as a", "component as ca", "main")
-    return few.join(placed.selectExpr("key", "node as b", "component as cb"), "key").where(
-        "ca != cb and a != leader and b != leader and (cb = main or a < b)").selectExpr(
-        "least(a, b) as a", "greatest(a, b) as b").distinct()
+    return placed.join(mixed, "key")
+
+
+def _with_main(apart: DataFrame) -> DataFrame:
+    """Each member outside its key's main component beside one text of that component.
+
+    The text differs from key to key, so a member of a large group of copies that has no
+    link with one of them has a chance with many others.
+    """
+    chosen = apart.where("component = main").groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("key", "node"), "node")).getField("node").alias("other"))
+    return apart.where("component != main").join(chosen, "key").selectExpr("other as a", "node as b").distinct()
+
+
+def _allows(percent: int) -> Column:
+    """Whether the set sizes and sketches of a and b allow the similarity."""
+    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(_WORDS)),
+                    F.lit(0))
+    return (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent) & (
+        differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
 
 
 def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose set sizes and sketches allow the similarity."""
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda x, y: x + y)
-    sides = pairs.join(nodes.selectExpr("node as a", "size as size_a", "sketch as sketch_a"), "a").join(
-        nodes.selectExpr("node as b", "size as size_b", "sketch as sketch_b"), "b")
-    return sides.where(
-        (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-        & (differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))).select("a", "b")
+    """Those of the given pairs (a, b) that may be similar enough."""
+    return pairs.join(nodes.selectExpr("node as a", "size as size_a", "sketch as sketch_a"), "a").join(
+        nodes.selectExpr("node as b", "size as size_b", "sketch as sketch_b"), "b").where(
+        _allows(percent)).select("a", "b")
+
+
+def _all_close(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components that share a key and may be similar enough.
+
+    A key shared by many components mostly stands for a passage that they quote. Linked texts
+    share more than ``FEW`` keys (fewer with a probability below one in 10**8), so a text with
+    at most ``FEW`` crowded keys meets its partners at another key and leaves the crowded ones.
+    """
+    crowded = apart.where(F.col("components") > CROWDED).groupBy("node").agg(F.count("*").alias("crowded"))
+    rows = apart.join(crowded, "node", "left").where(
+        (F.col("components") <= CROWDED) | (F.col("crowded") > FEW)).join(nodes, "node")
+    a = rows.where("component != main").selectExpr(
+        "key", "node as a", "component as component_a", "size as size_a", "sketch as sketch_a")
+    b = rows.selectExpr("key", "node as b", "component as component_b", "main", "size as size_b", "sketch as sketch_b")
+    return a.join(b, (a["key"] == b["key"]) & F.expr(
+        "component_a != component_b and (component_b = main or a < b)") & _allows(percent)).selectExpr(
+        "least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,6 +293,10 @@ def _links(pairs: DataFrame, found: DataFrame, docs: DataFrame, percent: int) ->
     return sides.mapInArrow(partial(_verify, percent=percent), "src long, dst long")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("explode(array(src, dst)) as node"), links)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """One row per input row: its id, ``n_shingles`` and ``component_id``.
@@ -292,15 +318,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = found.where("kind = 'key'").select("key", "node", "leader")
     nodes = found.where("kind = 'node'").select("node", "size", "sketch")
 
-    led = members.where("node != leader").selectExpr("leader as a", "node as b").distinct()
-    led = scratch.write(_close(led, nodes, percent), "led")
-    links = scratch.write(_links(led, found, docs, percent), "links")
-    components = connected_components(members.select("node").distinct(), links)
-
-    apart = scratch.write(_close(_pairs_apart(members, components), nodes, percent), "apart")
-    if not apart.isEmpty():
-        more = scratch.write(_links(apart, found, docs, percent), "more_links")
-        components = connected_components(members.select("node").distinct(), links.union(more))
+    pairs = members.where("node != leader").selectExpr("leader as a", "node as b").distinct()
+    links = scratch.write(_links(scratch.write(_close(pairs, nodes, percent), "led"), found, docs, percent), "links")
+    components = _components(links)
+    for step, candidates in (("main", lambda apart: _close(_with_main(apart), nodes, percent)),
+                             ("all", lambda apart: _all_close(apart, nodes, percent))):
+        pairs = scratch.write(candidates(_apart(members, components)), f"{step}_pairs")
+        more = scratch.write(_links(pairs, found, docs, percent), f"{step}_links")
+        if not more.isEmpty():
+            links = links.union(more)
+            components = _components(links)
 
     texts = found.where("kind = 'text'").select("id", "node", "size")
     placed = texts.where("size > 0").join(components, "node", "left").select(

@@ -34,12 +34,38 @@ def deal(columns: list[np.ndarray], parts: int, kind: int = 0) -> pa.RecordBatch
                             pa.array(blocks, pa.binary())], schema=DEALT)
 
 
+def deal_set(hashes: np.ndarray, parts: int, kind: int) -> pa.RecordBatch:
+    """Rows of a set of hashes, ascending, of which the upper 48 bits are sent.
+
+    Their steps are stored byte plane by byte plane, which the shuffle's compression shrinks
+    to less than half.
+    """
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(cuts))
+    short = hashes >> np.uint64(16)
+    blocks = []
+    for p in full:
+        steps = np.diff(short[cuts[p]:cuts[p + 1]], prepend=np.uint64(0))
+        blocks.append(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes())
+    return pa.record_batch([pa.array(full, pa.int32()), pa.array(np.full(len(full), kind), pa.int32()),
+                            pa.array(blocks, pa.binary())], schema=DEALT)
+
+
 def gather(batches: Iterator[pa.RecordBatch], widths: list[int]) -> list[list[np.ndarray]]:
-    """All records of a task's blocks: per kind its columns, in no particular order."""
-    blocks: list[list[np.ndarray]] = [[np.zeros((width, 0), dtype=np.uint64)] for width in widths]
+    """All records of a task's blocks: per kind its columns, in no particular order.
+
+    A width of 0 stands for sets from :func:`deal_set`, whose lower 16 bits are zero.
+    """
+    blocks: list[list[np.ndarray]] = [[np.zeros((max(width, 1), 0), dtype=np.uint64)] for width in widths]
     for batch in batches:
         for kind, value in zip(batch.column("kind").to_pylist(), batch.column("block")):
-            blocks[kind].append(np.frombuffer(value.as_buffer(), dtype=np.uint64).reshape(widths[kind], -1))
+            if widths[kind]:
+                blocks[kind].append(np.frombuffer(value.as_buffer(), dtype=np.uint64).reshape(widths[kind], -1))
+            else:
+                planes = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(8, -1)
+                steps = np.ascontiguousarray(planes.T).view(np.uint64).reshape(1, -1)
+                blocks[kind].append(np.cumsum(steps, axis=1, dtype=np.uint64) << np.uint64(16))
     return [list(np.concatenate(each, axis=1)) for each in blocks]
 
 

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.llm import parity_join
+from playmart.llm import anchors, parity_join, repetition
 from playmart.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of ``documents``: doc_id, n_shingles, component_id."""
     return parity_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """``documents`` without passages of 20 words that occur earlier: word counts and a digest."""
+    cut = anchors.remove_repeated_passages(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition measures of ``documents`` and whether each text is kept."""
+    return repetition.repetition_rules(read_table(spark, root, "documents"))

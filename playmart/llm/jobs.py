@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import anchors, parity_join, repetition
+from playmart.llm import anchors, byte_repeats, parity_join, repetition
 from playmart.sources.tables import read_table
 
 
@@ -23,3 +23,9 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
     """Repetition measures of ``documents`` and whether each text is kept."""
     return repetition.repetition_rules(read_table(spark, root, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
+    """``documents`` without strings of 200 bytes that occur more than once: sizes and a digest."""
+    cut = byte_repeats.remove_repeated_bytes(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

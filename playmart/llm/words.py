@@ -157,6 +157,11 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
         width *= 2
 
 
+def hash_bytes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes."""
+    return hash_windows(_CODES[data], size)
+
+
 def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     """Positions at which a window of ``size`` words lies within one text."""
     counts = np.maximum(np.diff(bounds) - size + 1, 0)

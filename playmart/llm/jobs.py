@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import anchors, byte_repeats, parity_join, repetition
+from playmart.llm import anchors, byte_repeats, parity_join, repetition, winnowing
 from playmart.sources.tables import read_table
 
 
@@ -29,3 +29,10 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
     """``documents`` without strings of 200 bytes that occur more than once: sizes and a digest."""
     cut = byte_repeats.remove_repeated_bytes(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of ``documents`` that repeat ``benchmark`` items, and a digest of those items' ids."""
+    leaks = winnowing.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return leaks.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import anchors, byte_repeats, parity_join, repetition, winnowing
+from playmart.llm import anchors, byte_repeats, packing, parity_join, preference, repetition, winnowing
 from playmart.sources.tables import read_table
 
 
@@ -36,3 +38,24 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     leaks = winnowing.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return leaks.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of ``documents``, learned from ``labels`` that aren't held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = preference.learn_quality(docs, read_table(spark, root, "labels"))
+    scored = docs.select("doc_id", preference.held_out("doc_id").alias("held_out"),
+                         preference.quality_score(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= preference.CUT_SCORE).cast("int"))
+
+
+def default_tokenizer() -> str:
+    """The lower-casing word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of ``documents`` in training sequences, with a checksum of their token ids."""
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "window", "step_group")

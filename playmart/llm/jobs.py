@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import anchors, byte_repeats, packing, parity_join, preference, repetition, winnowing
+from playmart.llm import anchors, byte_repeats, packing, parity_join, personal_data, preference, repetition, templates, winnowing
 from playmart.sources.tables import read_table
 
 
@@ -59,3 +60,26 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, root, "documents"), default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "window", "step_group")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in ``documents``: counts and a digest of usual formats, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    kinds = F.array(*[F.lit(k) for k in personal_data.KINDS])
+
+    def text(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("seeds", partial(_has_kind, kind))).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(text("seeds"), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
+def _has_kind(kind: int, span: Column) -> Column:
+    return span["kind"] == kind
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of ``pages`` and its length in code points."""
+    return templates.extract_main_text(read_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -71,20 +71,8 @@ def _windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
     return rows.select("key", F.inline(F.concat(*[F.coalesce(of(n), none) for n in sizes])))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id", item_text_column: str = "text",
-               window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_words``, ``n_hit``, ``n_items``, ``items`` and
-    ``contaminated``.
-
-    A benchmark item's windows are its runs of ``window`` words; an item with fewer words is one
-    window. A document's word is hit if it lies in a place where a window occurs. ``items``
-    holds the ids, as text and in text order, of the items with a window in the document.
-    Null and empty texts have no words and no windows; an item with a null id can hit words
-    but isn't listed. Repeated rows give equal results; other columns are ignored.
-    """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn(
-        "key", F.xxhash64("id", "text"))
+def _leaks(rows: DataFrame, benchmark: DataFrame, item_column: str, item_text_column: str, window: int) -> DataFrame:
+    """``rows`` (key, text) to (key, n_hit, items) of those that hold a window."""
     items = benchmark.select(F.col(item_column).cast("string").alias("key"), F.col(item_text_column).alias("text"))
     items = _computed(items, F.col("key"), F.col("text"), words_of(F.col("text")).alias("words")).where(
         F.size("words") > 0)
@@ -104,12 +92,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     item_windows = item_windows.groupBy("size", "window").agg(F.collect_set("key").alias("items"))
     hits = _windows(suspects, [*short, window]).join(item_windows, ["size", "window"])
     words = hits.select("key", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("word")).distinct()
-    leaks = words.groupBy("key").agg(F.count("*").alias("n_hit")).join(
+    return words.groupBy("key").agg(F.count("*").alias("n_hit")).join(
         hits.select("key", F.explode_outer("items").alias("item")).groupBy("key").agg(
             F.array_sort(F.collect_set("item")).alias("items")), "key")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               item_column: str = "item_id", item_text_column: str = "text",
+               window: int = WINDOW_WORDS) -> DataFrame:
+    """One row per row of ``docs``: its id, ``n_words``, ``n_hit``, ``n_items``, ``items`` and
+    ``contaminated``.
+
+    A benchmark item's windows are its runs of ``window`` words; an item with fewer words is one
+    window. A document's word is hit if it lies in a place where a window occurs. ``items``
+    holds the ids, as text and in text order, of the items with a window in the document.
+    Null and empty texts have no words and no windows; an item with a null id can hit words
+    but isn't listed. Repeated rows give equal results; other columns are ignored.
+    """
+    rows = _keyed(docs, id_column, text_column)
+    leaks = _leaks(rows, benchmark, item_column, item_text_column, window)
     return rows.select("key", "id", F.size(words_of(F.col("text"))).cast("long").alias("n_words")).join(
         leaks, "key", "left").select(
         F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"))
+
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"),
+                       F.col(text_column).alias("text"))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               item_column: str = "item_id", item_text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
+    leaks = _leaks(_keyed(docs, id_column, text_column), benchmark, item_column, item_text_column, window)
+    return docs.join(leaks, F.xxhash64(docs[id_column], docs[text_column]) == leaks["key"], "left_anti")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.exchange import deal, deal_set, gather, regroup, run_starts
+from playmart.llm.exchange import answer, ask, deal, deal_set, gather, run_starts
 from playmart.llm.words import covered, find_words, hash_windows, hash_words, slices, window_starts
 
 PASSAGE_WORDS = 20
@@ -46,34 +46,23 @@ def _probe(batches: Iterator[pa.RecordBatch], parts: int, block: int) -> Iterato
             yield deal_set(every[first[np.diff(np.append(first, len(every))) > 1]], parts, 1)
 
 
-def grouped(owners: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows (id, hashes): the hashes of each owner as packed 64-bit values."""
-    order = np.argsort(owners, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    first = run_starts(owners)
-    values = [h.tobytes() for h in np.split(hashes, first[1:])] if len(first) else []
-    yield pa.record_batch([pa.array(owners[first].view(np.int64)), pa.array(values, pa.binary())],
-                          names=["id", "hashes"])
-
-
-def _repeated_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     (blocks, ids), (runs,) = gather(batches, [2, 0])
     runs.sort()
     first = run_starts(runs)
     repeated = runs[first[np.diff(np.append(first, len(runs))) > 1]]
     hit = np.isin(blocks & ~np.uint64(0xFFFF), repeated)
-    yield from grouped(ids[hit], blocks[hit])
+    yield answer(ids[hit], blocks[hit], parts)
 
 
-def among(values: np.ndarray, packed: list[bytes]) -> np.ndarray:
-    """Which values are in any of the packed arrays."""
-    return np.isin(values, np.frombuffer(b"".join(packed), dtype=np.uint64))
+def _among(values: np.ndarray, packed: bytes | None) -> np.ndarray:
+    return np.isin(values, np.frombuffer(packed or b"", dtype=np.uint64))
 
 
 def _extend(batches: Iterator[pa.RecordBatch], parts: int, block: int, passage: int) -> Iterator[pa.RecordBatch]:
     """Passages around hit blocks, once per text."""
     for batch in batches:
-        ids, hits = batch.column("id").to_numpy(), batch.column("hashes")
+        ids, hits = batch.column("id").to_numpy(), batch.column("found")
         found = []
         for part in slices(batch.column("text")):
             words = find_words(part)
@@ -84,7 +73,7 @@ def _extend(batches: Iterator[pa.RecordBatch], parts: int, block: int, passage:
                 if high - low < passage:
                     continue
                 fixed = np.arange(0, high - low - block + 1, block)
-                hit = fixed[among(runs[low + fixed], hits[part.first + i].as_py())]
+                hit = fixed[_among(runs[low + fixed], hits[part.first + i].as_py())]
                 near = covered(np.maximum(hit - (passage - block), 0), passage - block + 1, high - low - passage + 1)
                 mine = np.unique(whole[low:high - passage + 1][near])
                 found.append([mine, np.full(len(mine), ids[part.first + i])])
@@ -92,19 +81,19 @@ def _extend(batches: Iterator[pa.RecordBatch], parts: int, block: int, passage:
             yield deal([np.concatenate(c) for c in zip(*found)], parts)
 
 
-def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """For each text, its passages that a text with a smaller id has too."""
     ((passages, ids),) = gather(batches, [2])
     order = np.lexsort((ids.view(np.int64), passages))
     passages, ids = passages[order], ids[order]
     first = run_starts(passages)
     later = ids != np.repeat(ids[first], np.diff(np.append(first, len(ids))))
-    yield from grouped(ids[later], passages[later])
+    yield answer(ids[later], passages[later], parts)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        earlier = batch.column("hashes")
+        earlier = batch.column("found")
         counts, removed, kept = [], [], []
         for part in slices(batch.column("text")):
             words = find_words(part)
@@ -118,7 +107,7 @@ def _cut(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordB
                     _, first = np.unique(mine, return_index=True)
                     again = np.ones(len(mine), dtype=bool)
                     again[first] = False
-                    again |= among(mine, earlier[part.first + i].as_py() or [])
+                    again |= _among(mine, earlier[part.first + i].as_py())
                     if again.any():
                         out = covered(np.flatnonzero(again), passage, high - low)
                         gone = int(out.sum())
@@ -146,11 +135,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     block = passage // 2
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)).alias("id"),
                         F.col(text_column).alias("text"))
-    packed = "id long, hashes binary"
-    hits = regroup(texts, partial(_probe, block=block), _repeated_blocks, packed).groupBy("id").agg(
-        F.collect_list("hashes").alias("hashes"))
-    later = regroup(texts.join(hits, "id"), partial(_extend, block=block, passage=passage), _later, packed).groupBy(
-        "id").agg(F.collect_list("hashes").alias("hashes"))
+    hits = ask(texts, partial(_probe, block=block), _repeated_blocks).withColumnRenamed("owner", "id")
+    later = ask(texts.join(hits, "id"), partial(_extend, block=block, passage=passage), _later).withColumnRenamed(
+        "owner", "id")
     return texts.join(later, "id", "left").mapInArrow(
         partial(_cut, passage=passage), "id long, n_words long, n_removed long, kept_text string").select(
         F.when(F.col("id") != _LAST, F.col("id")).alias(id_column), "n_words", "n_removed", "kept_text")

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.anchors import grouped
-from playmart.llm.exchange import DEALT, deal, gather, regroup, run_starts
+from playmart.llm.exchange import DEALT, answer, ask, deal, gather, run_starts
 from playmart.llm.suffixes import common_prefixes, sort_suffixes
 from playmart.llm.words import Slice, hash_bytes, slices
 
@@ -65,7 +64,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
             yield deal([np.concatenate(c) for c in zip(*found)], parts)
 
 
-def _common_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common_seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     ((seeds, refs),) = gather(batches, [2])
     order = np.lexsort((refs, seeds))
     seeds, refs = seeds[order], refs[order]
@@ -73,18 +72,18 @@ def _common_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     fresh = np.ones(len(seeds), dtype=bool)
     fresh[1:] = (seeds[1:] != seeds[:-1]) | (refs[1:] != refs[:-1])
     fresh &= np.repeat(counts > 1, counts)
-    yield from grouped(refs[fresh], seeds[fresh])
+    yield answer(refs[fresh], seeds[fresh], parts)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Blocks of (seed, ref, start, length) with the stretches' bytes behind them."""
     for batch in batches:
-        refs, common = batch.column("ref").to_numpy(), batch.column("hashes")
+        refs, common = batch.column("ref").to_numpy(), batch.column("found")
         for part in slices(batch.column("text")):
             _, least = _smallest(part)
             if not len(least):
                 continue
-            wanted = np.unique(np.concatenate([np.frombuffer(b"".join(common[part.first + i].as_py()), np.uint64)
+            wanted = np.unique(np.concatenate([np.frombuffer(common[part.first + i].as_py(), np.uint64)
                                                for i in range(part.texts)]))
             first = run_starts(least)
             size = np.diff(np.append(first, len(least))) + LENGTH - 1
@@ -127,12 +126,36 @@ def repeated_starts(stretches: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(repeated[x:y]) for x, y in zip(bounds[:-1], bounds[1:])]
 
 
+def thinned(stretches: list[bytes]) -> list[tuple[int, int, int]]:
+    """Parts (stretch, start, end) of stretches that hold all strings whose hash is repeated.
+
+    Many texts that quote one passage differ around it. Without those surroundings the parts
+    are mostly equal, so a large shard shrinks to few suffixes.
+    """
+    sizes = np.array([len(s) for s in stretches])
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    data = np.frombuffer(b"".join(stretches), dtype=np.uint8)
+    hashes = np.concatenate([hash_bytes(data[at:at + _SHARD_BYTES + LENGTH - 1], LENGTH)
+                             for at in range(0, len(data) - LENGTH + 1, _SHARD_BYTES)])
+    inside = np.repeat(np.arange(len(sizes)), sizes)[:len(hashes)]
+    starts = np.flatnonzero(np.arange(len(hashes)) + LENGTH <= bounds[inside + 1])
+    ranked = np.sort(hashes[starts])
+    first = run_starts(ranked)
+    repeated = ranked[first[np.diff(np.append(first, len(ranked))) > 1]]
+    at = np.minimum(np.searchsorted(repeated, hashes[starts]), max(len(repeated) - 1, 0))
+    starts = starts[repeated[at] == hashes[starts]] if len(repeated) else starts[:0]
+    cut = np.flatnonzero((np.diff(starts) > 1) | (np.diff(inside[starts]) > 0))
+    lows, highs = starts[np.append(0, cut + 1)] if len(starts) else starts, np.append(starts[cut], starts[-1:])
+    owners = inside[lows]
+    return list(zip(owners.tolist(), (lows - bounds[owners]).tolist(), (highs + LENGTH - bounds[owners]).tolist()))
+
+
 def _spans(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(np.concatenate(([True], np.diff(starts) > LENGTH)))
     return starts[first], starts[np.append(first[1:], len(starts)) - 1] + LENGTH
 
 
-def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shard(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """For each text, the repeated spans of its stretches, packed as start << 32 | length."""
     heads, bodies = [np.zeros((4, 0), np.uint64)], []
     for batch in batches:
@@ -146,40 +169,53 @@ def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.argsort(seeds)
     owners, spans = [], []
 
-    def report(distinct: dict[bytes, list[int]]) -> None:
-        for members, found in zip(distinct.values(), repeated_starts(list(distinct))):
-            if len(members) > 1:
-                low, high = np.array([0]), np.array([len(bodies[members[0]])])
+    def report(distinct: dict[bytes, list[tuple[int, int]]]) -> None:
+        for (body, places), found in zip(distinct.items(), repeated_starts(list(distinct))):
+            if len(places) > 1:
+                low, high = np.array([0]), np.array([len(body)])
             elif len(found):
                 low, high = _spans(found)
             else:
                 continue
-            for i in members:
-                owners.append(np.full(len(low), refs[i]))
-                spans.append(((low.astype(np.uint64) + starts[i]) << np.uint64(32)) | (high - low).astype(np.uint64))
+            at = np.array(places, dtype=np.int64)
+            begin = (starts[at[:, 0]].astype(np.int64) + at[:, 1])[:, None] + low
+            owners.append(np.repeat(refs[at[:, 0]], len(low)))
+            spans.append(((begin << 32) | (high - low)).reshape(-1).astype(np.uint64))
+
+    def finish(distinct: dict[bytes, list[tuple[int, int]]], size: int) -> None:
+        if size > 2 * _SHARD_BYTES:
+            stretches, smaller = list(distinct), {}
+            for k, low, high in thinned(stretches):
+                smaller.setdefault(stretches[k][low:high], []).extend((i, at + low) for i, at in distinct[stretches[k]])
+            # A stretch that is repeated as a whole may hold no string found elsewhere.
+            for body, places in distinct.items():
+                if len(places) > 1:
+                    smaller.setdefault(body, places)
+            distinct = smaller
+        if distinct:
+            report(distinct)
 
-    distinct: dict[bytes, list[int]] = {}
+    distinct: dict[bytes, list[tuple[int, int]]] = {}
     size = 0
     for at, i in enumerate(order):
         if size > _SHARD_BYTES and seeds[i] != seeds[order[at - 1]]:
-            report(distinct)
+            finish(distinct, size)
             distinct, size = {}, 0
         body = bodies[i].to_pybytes()
         if body not in distinct:
             size += len(body)
-        distinct.setdefault(body, []).append(i)
-    if distinct:
-        report(distinct)
+        distinct.setdefault(body, []).append((i, 0))
+    finish(distinct, size)
     if owners:
-        yield from grouped(np.concatenate(owners), np.concatenate(spans))
+        yield answer(np.concatenate(owners), np.concatenate(spans), parts)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, runs, kept = [], [], [], []
-        for text, packed in zip(batch.column("text"), batch.column("hashes")):
+        for text, packed in zip(batch.column("text"), batch.column("found")):
             data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
-            spans = np.sort(np.frombuffer(b"".join(packed.as_py() or []), dtype=np.uint64))
+            spans = np.sort(np.frombuffer(packed.as_py() or b"", dtype=np.uint64))
             out = np.zeros(len(data) + 1, dtype=np.int32)
             if len(spans):
                 start = (spans >> np.uint64(32)).astype(np.int64)
@@ -207,12 +243,8 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     rows = rows.select(F.xxhash64("id", "text").alias("ref"), "id", "text")
-    packed = "id long, hashes binary"
-    def joined(found: DataFrame) -> DataFrame:
-        return found.groupBy(F.col("id").alias("ref")).agg(F.collect_list("hashes").alias("hashes"))
-
-    common = joined(regroup(rows.select("ref", "text"), _seeds, _common_seeds, packed))
-    spans = joined(regroup(rows.join(common, "ref"), _stretches, _shard, packed))
+    common = ask(rows.select("ref", "text"), _seeds, _common_seeds).withColumnRenamed("owner", "ref")
+    spans = ask(rows.select("ref", "text").join(common, "ref"), _stretches, _shard).withColumnRenamed("owner", "ref")
     kind = rows.schema["id"].dataType.simpleString()
     return rows.join(spans, "ref", "left").mapInArrow(
         _cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)

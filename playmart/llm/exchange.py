@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.words import mix
+
 DEALT = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("block", pa.binary())])
 DEALT_SQL = "part int, kind int, block binary"
 
@@ -85,3 +87,29 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     if not len(values):
         return np.zeros(0, dtype=np.int64)
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
+def answer(owners: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Records that a hash range found for the texts ``owners``, dealt by owner."""
+    return deal([mix(owners.view(np.uint64)), owners, values], parts)
+
+
+def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ((_, owners, values),) = gather(batches, [3])
+    order = np.argsort(owners, kind="stable")
+    owners, values = owners[order], values[order]
+    first = run_starts(owners)
+    packed = [v.tobytes() for v in np.split(values, first[1:])] if len(first) else []
+    yield pa.record_batch([pa.array(owners[first].view(np.int64)), pa.array(packed, pa.binary())],
+                          names=["owner", "found"])
+
+
+def ask(df: DataFrame, split, join) -> DataFrame:
+    """Like :func:`regroup`, with the findings brought back to the texts that they are for.
+
+    ``join(batches, parts)`` yields what :func:`answer` returns. The result has one row per
+    owner with findings: (owner, found), the latter as packed 64-bit values.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = regroup(df, split, lambda batches: join(batches, parts), DEALT_SQL)
+    return found.repartitionById(parts, F.col("part")).mapInArrow(_owned, "owner long, found binary")

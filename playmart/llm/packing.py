@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,12 @@ class WordTokens:
             yield from np.split(ids, ends[words.bounds[1:-1] + np.arange(part.texts - 1)])
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One instance per worker process, which keeps its words from task to task."""
+    return WordTokens(path)
+
+
 class Packer:
     """Fills windows with pieces (document, start, ids, tokens of the document)."""
 
@@ -136,7 +142,7 @@ _TYPES = ["long", "long", "binary", "long", "long", "long", "long", "long"]
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, windows: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    tokens, packer = WordTokens(tokenizer), Packer(windows)
+    tokens, packer = word_tokens(tokenizer), Packer(windows)
     first = TaskContext.get().partitionId() << 32
     made = dict.fromkeys(range(64), 0)
     rows, size, sequence, kind = [], 0, first, None

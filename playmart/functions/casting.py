@@ -10,7 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign, digits, optional fraction that is dropped.
-INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
+
+# Decimal text: optional sign, digits with an optional point, optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Seconds since the epoch of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC,
 # the range a Spark timestamp can hold.
@@ -51,13 +54,15 @@ def lenient_cast(c: str | Column, type_name: str) -> Column:
     """Cast text to string, smallint, int, bigint or double; bad text or overflow gives NULL.
 
     Integer types accept a sign, digits and a fraction that is truncated (``'12.7'`` is 12);
-    exponent forms and other text are NULL. Doubles accept any decimal text Spark parses.
+    exponent forms and other text are NULL. Doubles accept decimal text with an optional
+    exponent; names such as ``NaN`` and type suffixes are NULL.
     """
     col = _col(c)
     if type_name == "string":
         return col
     if type_name == "double":
-        return col.try_cast("double")
+        value = F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
+        return F.when(F.abs(value) < F.lit(float("inf")), value)
     if type_name in _INTEGER_TYPES:
         return integer_text(col).try_cast(type_name)
     raise ValueError(f"unsupported staging type: {type_name}")
@@ -69,10 +74,9 @@ def epoch_ms_to_timestamp(c: str | Column) -> Column:
     Uses the integer rule of :func:`lenient_cast`; values outside years 1-9999 are NULL.
     """
     ms = lenient_cast(c, "bigint")
-    seconds = (ms - F.pmod(ms, F.lit(1000))) / F.lit(1000)
-    seconds = seconds.cast("bigint")
-    in_range = seconds.between(MIN_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS)
-    return F.when(in_range, F.timestamp_seconds(seconds))
+    # Checked before the arithmetic, which the lowest values would overflow.
+    ms = F.when(ms.between(MIN_TIMESTAMP_SECONDS * 1000, MAX_TIMESTAMP_SECONDS * 1000 + 999), ms)
+    return F.timestamp_seconds(((ms - F.pmod(ms, F.lit(1000))) / F.lit(1000)).cast("bigint"))
 
 
 def stage_value(c: str | Column, type_name: str, blank_as_null: bool = True) -> Column:

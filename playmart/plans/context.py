@@ -29,6 +29,11 @@ class StarInputs:
     def plays(self) -> DataFrame:
         return star.plays(self.logs)
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact without its ids, which take a job of their own to assign."""
+        return star.fact_rows(self.logs, self.songs)
+
     @cached_property
     def fact(self) -> DataFrame:
         return star.fact_songplays(self.logs, self.songs)

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.components import connected_components
 from playmart.plans.context import StarInputs
 from playmart.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-12
-MAX_ROUNDS = 200
 
 
 def _next_in_session(fact: DataFrame, column: str) -> DataFrame:
-    rows = fact.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+    rows = fact.where(F.col("session_id").isNotNull())
     w = Window.partitionBy("user_id", "session_id").orderBy("start_time", "songplay_id")
     return rows.select("user_id", "session_id", F.col(column).alias("_from"),
                        F.lead(column).over(w).alias("_to"))
@@ -28,7 +28,7 @@ def _next_in_session(fact: DataFrame, column: str) -> DataFrame:
 
 def song_transitions(fact: DataFrame) -> DataFrame:
     """(from_song, to_song) counts of directly consecutive plays within a session."""
-    pairs = _next_in_session(fact.where(F.col("song_id").isNotNull()), "song_id").where(
+    pairs = _next_in_session(fact.where("song_id is not null and user_id is not null"), "song_id").where(
         F.col("_to").isNotNull())
     return pairs.groupBy(F.col("_from").alias("from_song"), F.col("_to").alias("to_song")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transitions"),
@@ -39,34 +39,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component): the smallest node id reachable from each node.
-
-    Min-label propagation over undirected edges with a pointer-jumping step each round
-    (a node adopts its label's label), checkpointed per round, until no label changes.
-    """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _checkpointed(both)
-    labels = _checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels, both["src"] == labels["node"]).groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("_offer"))
-        stepped = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-        jump = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_jump"))
-        jumped = stepped.join(jump, stepped["label"] == jump["_via"], "left").select(
-            "node", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        jumped = _checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def song_graph_components(fact: DataFrame) -> DataFrame:
     """Connected components of songs linked by back-to-back plays (self-loops ignored)."""
     nodes = fact.where(F.col("song_id").isNotNull()).select(F.col("song_id").alias("node"))
@@ -98,7 +70,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     ranks = _checkpointed(nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"),
         F.lit(1.0 / n).alias("rank")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
@@ -111,8 +83,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
         if delta is None or delta < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
 
 
 def artist_pagerank(fact: DataFrame) -> DataFrame:

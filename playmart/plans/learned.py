@@ -43,8 +43,8 @@ def behaviour_features(logs: DataFrame, until: dt.datetime) -> DataFrame:
     return rows.groupBy("user_id").agg(*aggs)
 
 
-def churn_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1),
-                 end: dt.datetime = dt.datetime(2026, 4, 1), holdout_mod: int = 5
+def churn_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+                 end: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), holdout_mod: int = 5
                  ) -> tuple[DataFrame, float | None]:
     """Score users active before ``start`` (not cancelled before it) by their chance to
     cancel in [start, end). Users with ``user_id % holdout_mod == 0`` are held out of

@@ -139,7 +139,7 @@ FILE_DAY = r"(\d{4}-\d{2}-\d{2})[^/]*$"
 def late_event_report(logs_raw: DataFrame) -> DataFrame:
     """Events whose log file is dated on another day than the event, per file day and lag."""
     ts = stage_value(F.col("ts"), "epoch_ms")
-    file_day = F.to_date(F.regexp_extract("src_path", FILE_DAY, 1), "yyyy-MM-dd")
+    file_day = F.try_to_date(F.regexp_extract("src_path", FILE_DAY, 1), "yyyy-MM-dd")
     rows = logs_raw.select(ts.alias("ts"), file_day.alias("file_day"),
                            trim_spaces("page").alias("page")).where(F.col("ts").isNotNull())
     lagged = rows.withColumn("lag_days", F.datediff("file_day", utc_day("ts")))
@@ -261,7 +261,7 @@ def orphan_fact_keys_from_raw(spark, root):
     s = StarInputs(spark, root)
     dims = {"dim_time": s.dim_time, "dim_users": s.dim_users, "dim_songs": s.dim_songs,
             "dim_artists": s.dim_artists}
-    return orphan_fact_keys(s.fact, dims)
+    return orphan_fact_keys(s.fact_rows, dims)
 
 
 def song_conflicts_from_raw(spark, root):

@@ -181,33 +181,33 @@ def artist_geo_grid(fact: DataFrame, dim_artists: DataFrame) -> DataFrame:
 # Entry points over a folder of raw tables.
 
 def plays_by_hour_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return plays_by_hour(StarInputs(spark, root).fact)
+    return plays_by_hour(StarInputs(spark, root).fact_rows)
 
 
 def plays_by_weekday_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return plays_by_weekday(StarInputs(spark, root).fact)
+    return plays_by_weekday(StarInputs(spark, root).fact_rows)
 
 
 def daily_plays_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return daily_plays(StarInputs(spark, root).fact)
+    return daily_plays(StarInputs(spark, root).fact_rows)
 
 
 def top_songs_from_raw(spark: SparkSession, root: str) -> DataFrame:
     s = StarInputs(spark, root)
-    return top_songs(s.fact, s.dim_songs)
+    return top_songs(s.fact_rows, s.dim_songs)
 
 
 def top_artists_per_month_from_raw(spark: SparkSession, root: str) -> DataFrame:
     s = StarInputs(spark, root)
-    return top_artists_per_month(s.fact, s.dim_artists)
+    return top_artists_per_month(s.fact_rows, s.dim_artists)
 
 
 def plays_by_level_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return plays_by_level(StarInputs(spark, root).fact)
+    return plays_by_level(StarInputs(spark, root).fact_rows)
 
 
 def plays_by_state_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return plays_by_state(StarInputs(spark, root).fact)
+    return plays_by_state(StarInputs(spark, root).fact_rows)
 
 
 def page_mix_daily_from_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -219,18 +219,18 @@ def error_rate_daily_from_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_agent_families_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return user_agent_families(StarInputs(spark, root).fact)
+    return user_agent_families(StarInputs(spark, root).fact_rows)
 
 
 def rolling_7day_plays_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    return rolling_7day_plays(StarInputs(spark, root).fact)
+    return rolling_7day_plays(StarInputs(spark, root).fact_rows)
 
 
 def song_year_profile_from_raw(spark: SparkSession, root: str) -> DataFrame:
     s = StarInputs(spark, root)
-    return song_year_profile(s.fact, s.dim_songs)
+    return song_year_profile(s.fact_rows, s.dim_songs)
 
 
 def artist_geo_grid_from_raw(spark: SparkSession, root: str) -> DataFrame:
     s = StarInputs(spark, root)
-    return artist_geo_grid(s.fact, s.dim_artists)
+    return artist_geo_grid(s.fact_rows, s.dim_artists)

@@ -200,11 +200,8 @@ def dim_users_history(logs: DataFrame) -> DataFrame:
     for a in HISTORY_ATTRS:
         changed = changed | ~F.col(a).eqNullSafe(F.col(f"prev_{a}"))
     starts = prev.where(changed).select("user_id", "ts", *HISTORY_ATTRS)
-    # The next stretch's start: previous row in reversed order over the (few) stretch starts.
-    rev_order = [-F.unix_seconds("ts"), -_level_rank(), F.col("level"), F.col("first_name"),
-                 F.col("last_name"), F.col("gender")]
-    nxt = previous_in_order(starts.withColumn("_ts", F.col("ts")), "user_id", rev_order, ["_ts"],
-                            -hour_bucket("ts"), prefix="next")
+    # Stretches are few per user: one per change, not per event.
+    nxt = starts.withColumn("next_ts", F.lead("ts").over(Window.partitionBy("user_id").orderBy(*order)))
     return nxt.select("user_id", *HISTORY_ATTRS, F.col("ts").alias("valid_from"),
                       F.col("next_ts").alias("valid_to"),
                       F.col("next_ts").isNull().alias("is_current"))

@@ -21,6 +21,8 @@ from playmart.plans.staging import stage_logs
 from playmart.schemas import DIM_USERS, FACT_SONGPLAYS, LOG_FIELDS, LOG_STAGING, PLAY_PAGE
 
 LATE_LIMIT = "7 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_IDLE_SECONDS = 1800
 
 
@@ -41,20 +43,29 @@ def fact_append(raw_stream: DataFrame, staged_songs: DataFrame, output_path: str
                 checkpoint_path: str) -> None:
     """Append song-play fact rows, partitioned by year and month, as events arrive.
 
-    Plays are deduplicated on all 18 raw fields plus their event time, with a watermark of
-    seven days so the dedup state only keeps a week of events. The catalog is a static
-    table (stream-static left join).
+    Copies of a play, equal in all 18 raw fields, are dropped however late they arrive. The
+    state therefore keeps a checksum per play for good, in RocksDB on the workers' disks. The
+    catalog is a static table (stream-static left join).
     """
+    conf = raw_stream.sparkSession.conf
+    store = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
     staged = _staged_with_raw(raw_stream)
     plays = staged.where((F.col("page") == F.lit(PLAY_PAGE)) & F.col("ts").isNotNull())
-    unique = plays.withWatermark("ts", LATE_LIMIT).dropDuplicates(
-        [f"_raw_{f}" for f in LOG_FIELDS] + ["ts"])
+    fields = F.to_json(F.struct(*[f"_raw_{f}" for f in LOG_FIELDS]))
+    unique = plays.withColumn("_copy", F.sha2(fields, 256)).dropDuplicates(["_copy"])
     rows = star.fact_rows(unique.select(*[name for _, name, _ in LOG_STAGING]), staged_songs)
     query = (rows.select(*FACT_SONGPLAYS.columns[1:]).writeStream.format("parquet")
              .option("path", output_path).option("checkpointLocation", checkpoint_path)
              .partitionBy("year", "month").outputMode("append")
              .trigger(availableNow=True).start())
-    _run(query)
+    try:
+        _run(query)
+    finally:
+        if store is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, store)
 
 
 def hourly_plays(raw_stream: DataFrame, table_root: str, checkpoint_path: str) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.exchange import DEALT, answer, ask, deal, gather, run_starts
 from playmart.llm.suffixes import common_prefixes, sort_suffixes
-from playmart.llm.words import Slice, hash_bytes, slices
+from playmart.llm.words import Slice, hash_bytes, mix, slices
 
 LENGTH = 200
 SEED = 32
@@ -59,7 +59,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
             if len(least):
                 edge = np.zeros(_RUNS - 1, dtype=np.uint64)
                 at = np.flatnonzero(hashes == _sliding(np.maximum, np.concatenate([edge, least, edge]), _RUNS))
-                found.append([hashes[at], refs[np.searchsorted(part.bounds, at, side="right") - 1 + part.first]])
+                found.append([mix(hashes[at]), refs[np.searchsorted(part.bounds, at, side="right") - 1 + part.first]])
         if found:
             yield deal([np.concatenate(c) for c in zip(*found)], parts)
 
@@ -87,7 +87,8 @@ def _stretches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
                                                for i in range(part.texts)]))
             first = run_starts(least)
             size = np.diff(np.append(first, len(least))) + LENGTH - 1
-            seed = least[first]
+            # Smallest hashes are all low; mixed again, they spread over the shards.
+            seed = mix(least[first])
             hit = np.isin(seed, wanted) & (seed > 0)
             first, size, seed = first[hit], size[hit], seed[hit]
             order = np.argsort(seed)

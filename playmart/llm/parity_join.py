@@ -204,17 +204,31 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      leader=_long(leaders[shared]))
 
 
+def _mixed(members: DataFrame, led: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of keys that still join several components.
+
+    Most keys of a group of copies lie within its component. They are left out by looking at
+    each pair of a leader and a member once, however many keys it shares.
+    """
+    of = components.selectExpr("node as of", "component")
+    a, b = of.selectExpr("of as a", "component as component_a"), of.selectExpr("of as b", "component as component_b")
+    apart = led.join(a, "a", "left").join(b, "b", "left").where(
+        "coalesce(component_a, a) != coalesce(component_b, b)").selectExpr("a as leader", "b as node")
+    keys = members.join(apart, ["leader", "node"], "left_semi").select("key").distinct()
+    return members.join(keys, "key", "left_semi").select("key", "node")
+
+
 def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of keys that join several components; ``main`` is the key's largest one."""
     placed = members.join(components, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(
-        F.mode("component").alias("main"), F.count_distinct("component").alias("components")).where(
-        "components > 1")
+    mixed = placed.groupBy("key", "component").agg(F.count("*").alias("members")).groupBy("key").agg(
+        F.max(F.struct("members", "component")).getField("component").alias("main"),
+        F.count("*").alias("components")).where("components > 1")
     return placed.join(mixed, "key")
 
 
-def _with_main(apart: DataFrame) -> DataFrame:
+def _with_main(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Each member outside its key's main component beside one text of that component.
 
     The text differs from key to key, so a member of a large group of copies that has no
@@ -222,7 +236,8 @@ def _with_main(apart: DataFrame) -> DataFrame:
     """
     chosen = apart.where("component = main").groupBy("key").agg(
         F.min(F.struct(F.xxhash64("key", "node"), "node")).getField("node").alias("other"))
-    return apart.where("component != main").join(chosen, "key").selectExpr("other as a", "node as b").distinct()
+    pairs = apart.where("component != main").join(chosen, "key").selectExpr("other as a", "node as b").distinct()
+    return _close(pairs, nodes, percent)
 
 
 def _allows(percent: int) -> Column:
@@ -318,12 +333,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = found.where("kind = 'key'").select("key", "node", "leader")
     nodes = found.where("kind = 'node'").select("node", "size", "sketch")
 
-    pairs = members.where("node != leader").selectExpr("leader as a", "node as b").distinct()
-    links = scratch.write(_links(scratch.write(_close(pairs, nodes, percent), "led"), found, docs, percent), "links")
+    led = scratch.write(members.where("node != leader").selectExpr("leader as a", "node as b").distinct(), "led")
+    links = scratch.write(_links(scratch.write(_close(led, nodes, percent), "led_pairs"), found, docs, percent), "links")
     components = _components(links)
-    for step, candidates in (("main", lambda apart: _close(_with_main(apart), nodes, percent)),
-                             ("all", lambda apart: _all_close(apart, nodes, percent))):
-        pairs = scratch.write(candidates(_apart(members, components)), f"{step}_pairs")
+    mixed = scratch.write(_mixed(members, led, components), "mixed")
+    for step, candidates in (("main", _with_main), ("all", _all_close)):
+        apart = scratch.write(_apart(mixed, components), f"{step}_apart")
+        pairs = scratch.write(candidates(apart, nodes, percent), f"{step}_pairs")
         more = scratch.write(_links(pairs, found, docs, percent), f"{step}_links")
         if not more.isEmpty():
             links = links.union(more)

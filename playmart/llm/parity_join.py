@@ -312,6 +312,17 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.selectExpr("explode(array(src, dst)) as node"), links)
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links, which are few and join whole components."""
+    ends = links.selectExpr("explode(array(src, dst)) as node").distinct().join(components, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    between = links.join(ends.selectExpr("node as src", "component as a"), "src").join(
+        ends.selectExpr("node as dst", "component as b"), "dst").selectExpr("a as src", "b as dst")
+    joined = _components(between).selectExpr("node as component", "component as least")
+    return components.union(ends).distinct().join(joined, "component", "left").select(
+        "node", F.coalesce("least", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """One row per input row: its id, ``n_shingles`` and ``component_id``.
@@ -335,15 +346,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     led = scratch.write(members.where("node != leader").selectExpr("leader as a", "node as b").distinct(), "led")
     links = scratch.write(_links(scratch.write(_close(led, nodes, percent), "led_pairs"), found, docs, percent), "links")
-    components = _components(links)
+    components = scratch.write(_components(links), "components")
     mixed = scratch.write(_mixed(members, led, components), "mixed")
     for step, candidates in (("main", _with_main), ("all", _all_close)):
         apart = scratch.write(_apart(mixed, components), f"{step}_apart")
         pairs = scratch.write(candidates(apart, nodes, percent), f"{step}_pairs")
         more = scratch.write(_links(pairs, found, docs, percent), f"{step}_links")
         if not more.isEmpty():
-            links = links.union(more)
-            components = _components(links)
+            components = scratch.write(_merged(components, more), f"{step}_components")
+        scratch.drop(f"{step}_apart", f"{step}_pairs", f"{step}_links")
+    scratch.drop("led", "led_pairs", "links", "mixed")
 
     texts = found.where("kind = 'text'").select("id", "node", "size")
     placed = texts.where("size > 0").join(components, "node", "left").select(

@@ -4,13 +4,13 @@
 * :func:`first_row_per_key` keeps exactly one row per key, chosen by an order. It is an
   aggregate over a struct, so a key holding a third of all rows is combined map-side
   instead of being sorted in one window task.
-* :func:`latest_rows_per_key` keeps every row at its key's greatest time, ties included:
-  a per-key maximum (partial aggregate) joined back on key and time.
+* :func:`latest_rows_per_key` keeps the distinct rows at their key's greatest time. Equal
+  rows are combined map-side first, so the window sees a key's distinct rows, not its events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,9 +42,8 @@ def max_per_key(df: DataFrame, key: str, value: str, alias: str | None = None) -
 
 
 def latest_rows_per_key(df: DataFrame, key: str, ts: str) -> DataFrame:
-    """All rows at their key's greatest ``ts``, ties kept; NULL key or time never qualifies."""
+    """Distinct rows at their key's greatest ``ts``, ties kept; NULL key or time never qualifies."""
     valid = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    latest = valid.groupBy(key).agg(F.max(ts).alias("_latest_ts")).withColumnRenamed(
-        key, "_latest_key")
-    cond = (valid[key] == latest["_latest_key"]) & (valid[ts] == latest["_latest_ts"])
-    return valid.join(latest, cond, "left_semi")
+    newest = valid.groupBy(*[c for c in df.columns if c != ts]).agg(F.max(ts).alias(ts))
+    latest = F.max(ts).over(Window.partitionBy(key))
+    return newest.withColumn("_latest", latest).where(F.col(ts) == F.col("_latest")).select(*df.columns)

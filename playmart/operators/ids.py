@@ -1,63 +1,40 @@
-"""Repeatable sequential ids without a global single-task sort.
+"""Row ids: positions in a total order, or cheap gapped ones.
 
-``songplay_id`` must be the 0-based position of a row in a total order of its columns.
 A plain ``row_number()`` over an unpartitioned window would pull the whole table into one
-task. Instead rows are numbered inside groups of equal leading value (one second of
-``start_time``), and each group's offset comes from a running total of group sizes,
-computed in two levels (within each coarse bucket such as a day, then across buckets),
-so no step holds more than one bucket's group counts or the list of buckets.
+task. Instead the rows are range-partitioned and sorted once, and each task's places are
+moved on by the number of rows in the ranges before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.scratch import Scratch
 
-def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str,
-                   coarse: Column | None = None, materialize: bool = True) -> DataFrame:
-    """Add ``id_col``: each row's 0-based position in ``order_cols`` ascending, nulls last.
-
-    The first order column must not be NULL; it groups the rows (keep it fine-grained, such
-    as a timestamp). ``coarse`` maps that column to a bucket (default: its day), used for the
-    running total of group sizes. Identical rows are interchangeable, so the ids are stable
-    across reruns and partitionings.
+ORDERED = "ordered"
 
-    The input is read twice (rows and group sizes). With ``materialize`` and a checkpoint
-    folder set on the session, it is first checkpointed there, so an expensive input such
-    as a join is computed once and a lost executor does not recompute it.
-    """
-    first, rest = order_cols[0], order_cols[1:]
-    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
-    if coarse is None:
-        coarse = F.to_date(F.col(first))
-    clustered = df.repartition(first)
-    within = Window.partitionBy(first).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
-    numbered = clustered.withColumn("_rank_in_group", F.row_number().over(within) - F.lit(1))
 
-    group_sizes = clustered.groupBy(first).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_bucket", coarse)
-    bucket_sizes = group_sizes.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
-    # One row per bucket (a day): bounded by the time span, not by the data volume.
-    bucket_offsets = bucket_sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(
-            Window.orderBy(F.col("_bucket").asc_nulls_last())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_bucket_offset"),
-    )
-    group_offsets = group_sizes.select(
-        first, "_bucket",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy("_bucket").orderBy(F.col(first).asc_nulls_last())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_group_offset"),
-    ).join(F.broadcast(bucket_offsets), "_bucket").select(
-        first, (F.col("_group_offset") + F.col("_bucket_offset")).alias("_offset"))
+def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str, scratch: Scratch | None = None) -> DataFrame:
+    """Add ``id_col``: each row's 0-based position in ``order_cols`` ascending, nulls last.
 
-    return numbered.join(group_offsets, first).select(
-        (F.col("_offset") + F.col("_rank_in_group")).cast("bigint").alias(id_col),
-        *df.columns,
-    )
+    Identical rows are interchangeable, so the ids are the same on every run. Runs a job that
+    writes the ordered rows to the shared work area, which the result reads. A caller that
+    passes ``scratch`` can drop the table ``ORDERED`` once the result is stored.
+    """
+    scratch = scratch or Scratch(df.sparkSession, "numbered-rows")
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # The lower 33 bits of this id count the rows of a task.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = scratch.write(ranged.select("*", F.spark_partition_id().alias("_range"), place.alias("_place")), ORDERED)
+    # One row per task of the sort.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return rows.join(F.broadcast(offsets), "_range").select(
+        (F.col("_offset") + F.col("_place")).alias(id_col), *df.columns)
 
 
 def native_ids(df: DataFrame, id_col: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Staged inputs read from a folder of raw tables (``song_catalog``, ``listen_log``)."""
+"""Staged inputs read from a folder of raw tables (``song_catalog``, ``listen_log``) or of JSON files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.sql import register_views
 from playmart.plans.staging import stage_logs, stage_songs
 from playmart.schemas import LOG_FIELDS, SONG_FIELDS
 from playmart.session import use_utc
+from playmart.sources.json_lines import LOG_FILES, SONG_FILES, read_raw_logs, read_raw_songs
 from playmart.sources.tables import raw_logs, raw_songs
 
 
@@ -20,3 +22,21 @@ def staged_logs_at(spark: SparkSession, root: str) -> DataFrame:
     """The log under ``root`` staged; sets the session to UTC."""
     use_utc(spark)
     return stage_logs(raw_logs(spark, root).select(*LOG_FIELDS))
+
+
+def staged_songs_from_json(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
+    """The catalog's JSON files under ``root`` read and staged; ``view`` names it for later SQL."""
+    use_utc(spark)
+    return _named(stage_songs(read_raw_songs(spark, f"{root.rstrip('/')}/{SONG_FILES}")), view)
+
+
+def staged_logs_from_json(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
+    """The log's JSON files under ``root`` read and staged; ``view`` names it for later SQL."""
+    use_utc(spark)
+    return _named(stage_logs(read_raw_logs(spark, f"{root.rstrip('/')}/{LOG_FILES}")), view)
+
+
+def _named(staged: DataFrame, view: str | None) -> DataFrame:
+    if view:
+        register_views({view: staged})
+    return staged

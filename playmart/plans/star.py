@@ -1,7 +1,7 @@
 """The star schema: four dimensions and the song-play fact, built from staged inputs.
 
 Builders take staged DataFrames (see :mod:`playmart.plans.staging`) and return lazy
-DataFrames; nothing here runs an action.
+DataFrames. Only numbering the fact runs a job, which stores its rows in order.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from playmart.functions.casting import sentinel_to_null
 from playmart.operators.dedup import distinct_rows, first_row_per_key, latest_rows_per_key
 from playmart.operators.ids import native_ids, sequential_ids
 from playmart.operators.joins import left_join_ignore_case
+from playmart.operators.scratch import Scratch
 from playmart.schemas import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -95,25 +96,25 @@ def fact_rows(staged_logs: DataFrame, staged_songs: DataFrame,
         *extra)
 
 
-def number_fact(rows: DataFrame, repeatable_ids: bool = True) -> DataFrame:
+def number_fact(rows: DataFrame, repeatable_ids: bool = True, scratch: Scratch | None = None) -> DataFrame:
     """Give fact rows their songplay_id and the fact's column order."""
     if repeatable_ids:
-        numbered = sequential_ids(rows, FACT_ORDER, "songplay_id")
+        numbered = sequential_ids(rows, FACT_ORDER, "songplay_id", scratch)
     else:
         numbered = native_ids(rows, "songplay_id")
     return numbered.select(*FACT_SONGPLAYS.columns)
 
 
 def fact_songplays(staged_logs: DataFrame, staged_songs: DataFrame,
-                   repeatable_ids: bool = True) -> DataFrame:
+                   repeatable_ids: bool = True, scratch: Scratch | None = None) -> DataFrame:
     """Every play matched to the staged catalog by artist and title, ignoring case.
 
     Unmatched and guest plays stay; several matching records multiply a play. songplay_id
     is the 0-based position in (start_time, user_id, level, song_id, artist_id, session_id,
     location, user_agent) ascending with NULLs last; ``repeatable_ids=False`` uses the
-    cheaper partition-dependent ids instead.
+    cheaper partition-dependent ids instead. The ordered rows are kept in ``scratch``.
     """
-    return number_fact(fact_rows(staged_logs, staged_songs), repeatable_ids)
+    return number_fact(fact_rows(staged_logs, staged_songs), repeatable_ids, scratch)
 
 
 def matched_plays(fact: DataFrame) -> DataFrame:

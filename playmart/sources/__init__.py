@@ -1,16 +1,9 @@
 """Sources: JSON Lines readers and the stored raw tables."""
 
-from playmart.sources.json_lines import (
-    classify_line,
-    parse_lines,
-    read_json_lines,
-    read_raw_logs,
-    read_raw_songs,
-    read_text_lines,
-)
+from playmart.sources.json_lines import classify_line, read_json_lines, read_raw_logs, read_raw_songs
 from playmart.sources.tables import landed_files, raw_lines, raw_logs, raw_songs, read_table
 
 __all__ = [
-    "classify_line", "landed_files", "parse_lines", "raw_lines", "raw_logs", "raw_songs",
-    "read_json_lines", "read_raw_logs", "read_raw_songs", "read_table", "read_text_lines",
+    "classify_line", "landed_files", "raw_lines", "raw_logs", "raw_songs", "read_json_lines",
+    "read_raw_logs", "read_raw_songs", "read_table",
 ]

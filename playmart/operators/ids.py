@@ -25,10 +25,12 @@ def sequential_ids(df: DataFrame, order_cols: list[str], id_col: str, scratch: S
     scratch = scratch or Scratch(df.sparkSession, "numbered-rows")
     order = [F.col(c).asc_nulls_last() for c in order_cols]
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # Finding the ranges reads the rows once more, so they are not left to be computed twice.
+    ranged = scratch.write(df, "unordered").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     # The lower 33 bits of this id count the rows of a task.
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     rows = scratch.write(ranged.select("*", F.spark_partition_id().alias("_range"), place.alias("_place")), ORDERED)
+    scratch.drop("unordered")
     # One row per task of the sort.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("_range").agg(F.count("*").alias("_rows")).select(

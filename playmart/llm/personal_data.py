@@ -2,9 +2,11 @@
 
 Addresses, card and phone numbers in their usual formats are the seeds. The words before and
 after them are patterns, such as "call me at". All texts' patterns and the identifiers they
-surround form a graph. A pattern is worth as much as the identifiers that it surrounds, an
-unknown identifier as much as its best pattern; after a few rounds, unknown ones that
-good patterns surround are taken as personal data of the same kind.
+surround form a graph. A pattern is good if nearly all known identifiers around it are of one
+kind; unknown ones speak neither for nor against it. Unknown identifiers that good patterns
+surround are taken as personal data of the same kind and count as known from then on, until no
+more are found. Those that don't look like the kind, such as a year in the place of a phone
+number, are only taken where they are no more than the known ones.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,6 @@ from pyspark.sql import functions as F
 from playmart.operators.scratch import Scratch
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.9
 
@@ -34,6 +36,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MENTION = re.compile(r"[^ \t-\r]*[0-9@][^ \t-\r]*")
 _WORD = re.compile(r"[^ \t-\r]+")
 _AROUND = 80
+_LIKE_EMAIL = re.compile(r"@|(?<![a-z])at(?![a-z])|[a-z0-9-]\.[a-z]{2}")
+_LIKE_IP = re.compile(r"(?<![0-9a-f])(?:[0-9a-f]*+[^0-9a-z]){3}[0-9a-f]")
+_NUMBER = re.compile(r"(?<![0-9a-z])[0-9](?:[^0-9a-z]*+[0-9])*+(?![a-wyz])")
+_DATE_OR_AMOUNT = re.compile(r"[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:[0-9]{2}){1,2}|"
+                             r"[0-9]{1,3}(?:,[0-9]{3})+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,11 +87,21 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [p.lower() for p in out]
 
 
+def _looks(identifier: str) -> int:
+    """The kinds that an unknown identifier may be by its looks, as bits."""
+    text = identifier.lower()
+    digits = max((sum(c.isdigit() for c in number) for number in _NUMBER.findall(text)), default=0)
+    if _DATE_OR_AMOUNT.fullmatch(text.strip("$.,;:!?()[]\"'")):
+        digits = 0
+    like = (_LIKE_EMAIL.search(text), _LIKE_IP.search(text), digits >= 8, digits >= 6)
+    return sum(1 << kind for kind, yes in enumerate(like) if yes)
+
+
 _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
 _MENTIONED = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()),
-                        ("identifier", pa.string()), ("patterns", pa.list_(pa.string()))])
+                        ("looks", pa.int32()), ("identifier", pa.string()), ("patterns", pa.list_(pa.string()))])
 _READ_SQL = ("ref long, id {}, seeds array<struct<start:long,kind:int,end:long>>, mentions array<"
-             "struct<start:long,kind:int,end:long,identifier:string,patterns:array<string>>>")
+             "struct<start:long,kind:int,end:long,looks:int,identifier:string,patterns:array<string>>>")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +119,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start, end, kind in taken:
                     patterns = _patterns(text, start, end)
                     if patterns:
-                        around.append({"start": start, "kind": kind, "end": end, "identifier": text[start:end],
-                                       "patterns": patterns})
+                        looks = _looks(text[start:end]) if kind is None else 1 << kind
+                        around.append({"start": start, "kind": kind, "end": end, "looks": looks,
+                                       "identifier": text[start:end], "patterns": patterns})
             seeds.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
             mentions.append(around)
         yield pa.record_batch([batch.column("ref"), batch.column("id"), pa.array(seeds, pa.list_(_SPAN)),
@@ -113,29 +131,41 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _MENTION_CHARS = re.compile("[0-9@]")
 
 
+def _weigh(edges: DataFrame) -> DataFrame:
+    """What the identifiers around each pattern say, for patterns with enough of one kind.
+
+    ``means`` is the kind of most known ones, ``support`` their number, ``known`` that of all
+    known ones and ``odd`` that of others that don't look like the kind.
+    """
+    known = F.col("kind").isNotNull() & (F.getbit("looks", F.col("kind")) == 1)
+    kinds = [F.struct(F.count_if(known & (F.col("kind") == kind)).alias("support"), F.lit(kind).alias("means"),
+                      F.count_if(~known & (F.getbit("looks", F.lit(kind)) == 0)).alias("odd")) for kind in range(len(KINDS))]
+    return edges.groupBy("pattern").agg(F.greatest(*kinds).alias("best"), F.count_if(known).alias("known")).select(
+        "pattern", "best.*", "known").where(F.col("support") >= LEAST_SEEDS)
+
+
 def _discover(read: DataFrame, scratch: Scratch) -> DataFrame:
     """(ref, found): spans of unknown identifiers in the surroundings of known ones."""
     mentions = read.select("ref", F.inline("mentions")).select(
-        "ref", "start", "end", "kind", F.xxhash64("identifier").alias("identifier"), F.explode("patterns").alias("pattern"))
-    edges = mentions.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind"))
-    # Only patterns with enough seeds of one kind and with something unknown can lead to anything.
-    useful = edges.groupBy("pattern").agg(
-        F.mode("kind").alias("means"), F.count("kind").alias("seeds"), F.count("*").alias("all")).where(
-        (F.col("seeds") >= LEAST_SEEDS) & (F.col("all") > F.col("seeds"))).select("pattern", "means")
-    edges = scratch.write(edges.join(useful, "pattern").select(
-        "pattern", "means", "identifier", F.when(F.col("kind").isNotNull(), (F.col("kind") == F.col("means")).cast(
-            "double")).alias("known")), "edges")
-    scores = edges.select("identifier", "means", F.coalesce("known", F.lit(0.0)).alias("score")).distinct()
-    for _ in range(ROUNDS if not edges.isEmpty() else 1):
-        worth = edges.join(scores.groupBy("identifier", "means").agg(F.max("score").alias("score")),
-                           ["identifier", "means"]).groupBy("pattern", "means").agg(F.avg("score").alias("worth"))
-        scores = edges.join(worth, ["pattern", "means"]).groupBy("identifier", "means").agg(
-            F.coalesce(F.max("known"), F.max("worth")).alias("score"))
-    good = edges.where("known is null").join(scores, ["identifier", "means"]).where(
-        F.col("score") >= LEAST_CONFIDENCE).select("pattern", "identifier", "means").distinct()
-    return mentions.where("kind is null").join(good, ["pattern", "identifier"]).groupBy("ref", "start", "end").agg(
-        F.min("means").alias("kind")).groupBy("ref").agg(
-        F.collect_set(F.struct("start", "kind", "end")).alias("found"))
+        "ref", "start", "end", "kind", "looks", F.xxhash64("identifier").alias("identifier"), F.explode("patterns").alias("pattern"))
+    edges = scratch.write(mentions.groupBy("pattern", "identifier").agg(
+        F.max("kind").alias("kind"), F.bit_or("looks").alias("looks")), "edges")
+    seeded = _weigh(edges).select("pattern")
+    fits = (F.getbit("looks", F.col("means")) == 1) | (F.col("odd") <= F.col("support"))
+    found = edges.select("identifier", F.col("kind").alias("found")).limit(0)
+    for n in count():
+        now = edges.join(found, "identifier", "left").withColumn("kind", F.coalesce("kind", "found"))
+        patterns = _weigh(now).join(seeded, "pattern", "left_semi")
+        trust = F.col("support") / F.col("known")
+        new = scratch.write(now.where("kind is null").join(patterns.where(trust >= LEAST_CONFIDENCE), "pattern").where(
+            fits).groupBy("identifier").agg(F.max(F.struct(trust, "support", "means")).alias("best")).select(
+            "identifier", F.col("best.means").alias("found")), f"found-{n}")
+        if new.isEmpty():
+            break
+        found = found.unionByName(new)
+    return mentions.where("kind is null").join(found, "identifier").join(patterns, "pattern").where(
+        fits & (F.col("means") == F.col("found"))).groupBy("ref", "start", "end").agg(F.min("found").alias("kind")).groupBy(
+        "ref").agg(F.collect_set(F.struct("start", "kind", "end")).alias("found"))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -196,6 +196,22 @@ def test_personal_data(spark):
     assert masked[9:] == ["ip 10.0.0.256 and <ip>", "card <card>.", "call <phone> now", "version 2.0", None, ""]
 
 
+def _masked(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+
+
+def test_unknown_numbers_do_not_weaken_a_pattern(spark):
+    # Made-up numbers.
+    known = [f"you can call me at +1 555 010 {i:04d} after lunch" for i in range(100)]
+    unseen = [f"you can call me at 555-010-{i:04d} after lunch" for i in range(90)]
+    years = [f"it was built in {i} by hand" for i in range(1900, 1950)] + [
+        f"it was built in +1 555 011 {i:04d} by hand" for i in range(6)]
+    masked = _masked(spark, known + unseen + years)
+    assert set(masked[:190]) == {"you can call me at <phone> after lunch"}
+    assert masked[190:240] == years[:50]
+
+
 def test_quality_ranks_held_out_texts(spark):
     random.seed(5)
     good = [" ".join(random.choices(["alpha", "beta", "gamma", "delta", "of", "the"], k=60)) + "." for _ in range(150)]

@@ -4,9 +4,10 @@ Addresses, card and phone numbers in their usual formats are the seeds. The word
 after them are patterns, such as "call me at". All texts' patterns and the identifiers they
 surround form a graph. A pattern is good if nearly all known identifiers around it are of one
 kind; unknown ones speak neither for nor against it. Unknown identifiers that good patterns
-surround are taken as personal data of the same kind and count as known from then on, until no
-more are found. Those that don't look like the kind, such as a year in the place of a phone
-number, are only taken where they are no more than the known ones.
+surround are taken as personal data of the same kind and count as known from then on, also for
+patterns that no usual format occurs in, until no more are found. Those that don't look like the
+kind, such as a year in the place of a phone number, are only taken where they are no more than
+the known ones.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from playmart.operators.scratch import Scratch
 
 KINDS = ("email", "ip", "card", "phone")
-LEAST_SEEDS = 5
+LEAST_KNOWN = 5
 LEAST_CONFIDENCE = 0.9
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -141,7 +142,7 @@ def _weigh(edges: DataFrame) -> DataFrame:
     kinds = [F.struct(F.count_if(known & (F.col("kind") == kind)).alias("support"), F.lit(kind).alias("means"),
                       F.count_if(~known & (F.getbit("looks", F.lit(kind)) == 0)).alias("odd")) for kind in range(len(KINDS))]
     return edges.groupBy("pattern").agg(F.greatest(*kinds).alias("best"), F.count_if(known).alias("known")).select(
-        "pattern", "best.*", "known").where(F.col("support") >= LEAST_SEEDS)
+        "pattern", "best.*", "known").where(F.col("support") >= LEAST_KNOWN)
 
 
 def _discover(read: DataFrame, scratch: Scratch) -> DataFrame:
@@ -150,12 +151,11 @@ def _discover(read: DataFrame, scratch: Scratch) -> DataFrame:
         "ref", "start", "end", "kind", "looks", F.xxhash64("identifier").alias("identifier"), F.explode("patterns").alias("pattern"))
     edges = scratch.write(mentions.groupBy("pattern", "identifier").agg(
         F.max("kind").alias("kind"), F.bit_or("looks").alias("looks")), "edges")
-    seeded = _weigh(edges).select("pattern")
     fits = (F.getbit("looks", F.col("means")) == 1) | (F.col("odd") <= F.col("support"))
     found = edges.select("identifier", F.col("kind").alias("found")).limit(0)
     for n in count():
         now = edges.join(found, "identifier", "left").withColumn("kind", F.coalesce("kind", "found"))
-        patterns = _weigh(now).join(seeded, "pattern", "left_semi")
+        patterns = _weigh(now)
         trust = F.col("support") / F.col("known")
         new = scratch.write(now.where("kind is null").join(patterns.where(trust >= LEAST_CONFIDENCE), "pattern").where(
             fits).groupBy("identifier").agg(F.max(F.struct(trust, "support", "means")).alias("best")).select(

@@ -212,6 +212,15 @@ def test_unknown_numbers_do_not_weaken_a_pattern(spark):
     assert masked[190:240] == years[:50]
 
 
+def test_found_identifiers_lead_to_new_patterns(spark):
+    # Made-up numbers.
+    texts = [f"you can call me at +1 555 010 {i:04d} after lunch" for i in range(6)]
+    texts += [f"you can call me at 555-012-{i:04d} after lunch" for i in range(6)]
+    texts += [f"his private line is 555-012-{i:04d} since May" for i in range(6)]
+    texts += ["his private line is 555-013-0001 since May"]
+    assert set(_masked(spark, texts)[12:]) == {"his private line is <phone> since May"}
+
+
 def test_quality_ranks_held_out_texts(spark):
     random.seed(5)
     good = [" ".join(random.choices(["alpha", "beta", "gamma", "delta", "of", "the"], k=60)) + "." for _ in range(150)]

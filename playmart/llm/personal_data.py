@@ -35,13 +35,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MENTION = re.compile(r"[^ \t-\r]*[0-9@][^ \t-\r]*")
+_NUMERIC = "0123456789()[]+./-"
+_BETWEEN_GROUPS = re.compile(r" +(?:[-/()]+ +)?")
+_NEXT_GROUP = re.compile(r"[(\[]?[0-9]")
 _WORD = re.compile(r"[^ \t-\r]+")
 _AROUND = 80
 _LIKE_EMAIL = re.compile(r"@|(?<![a-z])at(?![a-z])|[a-z0-9-]\.[a-z]{2}")
 _LIKE_IP = re.compile(r"(?<![0-9a-f])(?:[0-9a-f]*+[^0-9a-z]){3}[0-9a-f]")
 _NUMBER = re.compile(r"(?<![0-9a-z])[0-9](?:[^0-9a-z]*+[0-9])*+(?![a-wyz])")
 _DATE_OR_AMOUNT = re.compile(r"[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:[0-9]{2}){1,2}|"
-                             r"[0-9]{1,3}(?:,[0-9]{3})+")
+                             r"[0-9]{1,3}(?:,[0-9]{3})+|[12][0-9]{3} ?[-/] ?[12][0-9]{3}")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -88,6 +91,29 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [p.lower() for p in out]
 
 
+def _continues(text: str, left: tuple[int, int], right: tuple[int, int]) -> bool:
+    """Whether two runs without white space are groups of one number, as in (555) 010-9999."""
+    if not _BETWEEN_GROUPS.fullmatch(text, left[1], right[0]) or not _NEXT_GROUP.match(text, *right):
+        return False
+    head = text[slice(*left)].rstrip(_NUMERIC)
+    return (text[left[1] - 1] in "0123456789)]/-" and left[0] + len(head) < left[1] and not head[-1:].isalnum()
+            and not text[slice(*right)].rstrip(".,;:!?\"'").strip(_NUMERIC))
+
+
+def _unknown(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Possible identifiers besides the seeds, each as the spans of its groups."""
+    taken = np.array([(start, end) for start, _, end in seeds] or [(-1, -1)])
+    groups = []
+    for match in _MENTION.finditer(text):
+        if not ((taken[:, 0] < match.end()) & (taken[:, 1] > match.start())).any():
+            if groups and not _continues(text, groups[-1], match.span()):
+                yield groups
+                groups = []
+            groups.append(match.span())
+    if groups:
+        yield groups
+
+
 def _looks(identifier: str) -> int:
     """The kinds that an unknown identifier may be by its looks, as bits."""
     text = identifier.lower()
@@ -113,12 +139,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans, around = [], []
             if _MENTION_CHARS.search(text):
                 spans = seed_spans(text)
-                taken = [(start, end, kind) for start, kind, end in spans]
-                free = np.array([(s, e) for s, e, _ in taken] or [(-1, -1)])
-                taken += [(m.start(), m.end(), None) for m in _MENTION.finditer(text)
-                          if not ((free[:, 0] < m.end()) & (free[:, 1] > m.start())).any()]
-                for start, end, kind in taken:
-                    patterns = _patterns(text, start, end)
+                found = [(kind, [(start, end)]) for start, kind, end in spans]
+                for kind, groups in found + [(None, groups) for groups in _unknown(text, spans)]:
+                    start, end = groups[0][0], groups[-1][1]
+                    # A number before or after may belong to the words around, as in "room 12 555-0101".
+                    patterns = list(dict.fromkeys(p for span in [(start, end), *groups] for p in _patterns(text, *span)))
                     if patterns:
                         looks = _looks(text[start:end]) if kind is None else 1 << kind
                         around.append({"start": start, "kind": kind, "end": end, "looks": looks,
@@ -148,7 +173,8 @@ def _weigh(edges: DataFrame) -> DataFrame:
 def _discover(read: DataFrame, scratch: Scratch) -> DataFrame:
     """(ref, found): spans of unknown identifiers in the surroundings of known ones."""
     mentions = read.select("ref", F.inline("mentions")).select(
-        "ref", "start", "end", "kind", "looks", F.xxhash64("identifier").alias("identifier"), F.explode("patterns").alias("pattern"))
+        "ref", "start", "end", "kind", "looks", F.xxhash64("identifier").alias("identifier"),
+        F.explode("patterns").alias("pattern"))
     edges = scratch.write(mentions.groupBy("pattern", "identifier").agg(
         F.max("kind").alias("kind"), F.bit_or("looks").alias("looks")), "edges")
     fits = (F.getbit("looks", F.col("means")) == 1) | (F.col("odd") <= F.col("support"))

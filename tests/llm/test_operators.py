@@ -221,6 +221,14 @@ def test_found_identifiers_lead_to_new_patterns(spark):
     assert set(_masked(spark, texts)[12:]) == {"his private line is <phone> since May"}
 
 
+def test_numbers_in_groups_are_masked_whole(spark):
+    # Made-up numbers.
+    texts = [f"you can call me at +1 555 010 {i:04d} after lunch" for i in range(6)]
+    numbers = ["(555) 010-9999", "555 010 9999", "030 / 5550 101", "[555] 010 99 99", "555-010-9999"]
+    texts += [f"you can call me at {number} after lunch" for number in numbers]
+    assert set(_masked(spark, texts)) == {"you can call me at <phone> after lunch"}
+
+
 def test_quality_ranks_held_out_texts(spark):
     random.seed(5)
     good = [" ".join(random.choices(["alpha", "beta", "gamma", "delta", "of", "the"], k=60)) + "." for _ in range(150)]

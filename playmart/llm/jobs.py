@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import anchors, byte_repeats, packing, parity_join, personal_data, preference, repetition, templates, winnowing
+from playmart.llm import (anchors, byte_repeats, content_sort, packing, parity_join, personal_data, preference, repetition,
+                          templates, vector_codes, winnowing)
 from playmart.sources.tables import read_table
 
 
@@ -83,3 +84,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of ``pages`` and its length in code points."""
     return templates.extract_main_text(read_table(spark, root, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of ``embeddings``, their errors and a digest of the codebooks."""
+    compressed = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    return compressed.codes.withColumn("codebooks_sha256", F.lit(compressed.digest()))
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of ``documents`` that are equal apart from white space, and the one that stays of each."""
+    return content_sort.exact_duplicates(read_table(spark, root, "documents"))

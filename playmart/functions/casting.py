@@ -43,11 +43,17 @@ def clean_text(c: str | Column) -> Column:
     return blank_to_null(trim_spaces(c))
 
 
-def integer_text(c: str | Column) -> Column:
-    """The integer part of text shaped like [+-]digits[.digits], else NULL."""
+def _parsed(col: Column, type_name: str) -> Column:
+    if type_name == "double":
+        return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
+    # Without a match the extract is empty, which is no number either.
+    return F.regexp_extract(col, INTEGER_TEXT, 1).try_cast(type_name)
+
+
+def finite(c: str | Column) -> Column:
+    """Infinity, which too large decimal text turns into, becomes NULL."""
     col = _col(c)
-    digits = F.regexp_extract(col, INTEGER_TEXT, 1)
-    return F.when(digits != F.lit(""), digits)
+    return F.when(F.abs(col) < F.lit(float("inf")), col)
 
 
 def lenient_cast(c: str | Column, type_name: str) -> Column:
@@ -61,10 +67,9 @@ def lenient_cast(c: str | Column, type_name: str) -> Column:
     if type_name == "string":
         return col
     if type_name == "double":
-        value = F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
-        return F.when(F.abs(value) < F.lit(float("inf")), value)
+        return finite(_parsed(col, "double"))
     if type_name in _INTEGER_TYPES:
-        return integer_text(col).try_cast(type_name)
+        return _parsed(col, type_name)
     raise ValueError(f"unsupported staging type: {type_name}")
 
 
@@ -73,18 +78,34 @@ def epoch_ms_to_timestamp(c: str | Column) -> Column:
 
     Uses the integer rule of :func:`lenient_cast`; values outside years 1-9999 are NULL.
     """
-    ms = lenient_cast(c, "bigint")
+    return millis_to_timestamp(lenient_cast(c, "bigint"))
+
+
+def millis_to_timestamp(c: str | Column) -> Column:
+    """Epoch milliseconds to a UTC timestamp floored to whole seconds, NULL outside years 1-9999."""
+    ms = _col(c)
     # Checked before the arithmetic, which the lowest values would overflow.
     ms = F.when(ms.between(MIN_TIMESTAMP_SECONDS * 1000, MAX_TIMESTAMP_SECONDS * 1000 + 999), ms)
     return F.timestamp_seconds(((ms - F.pmod(ms, F.lit(1000))) / F.lit(1000)).cast("bigint"))
 
 
-def stage_value(c: str | Column, type_name: str, blank_as_null: bool = True) -> Column:
-    """Clean one raw text field and type it as a staging spec says."""
-    text = clean_text(c) if blank_as_null else trim_spaces(c)
+def parsed_value(c: str | Column, type_name: str, blank_as_null: bool = True) -> Column:
+    """First step of typing a raw field as a staging spec says: all work on its text."""
+    if type_name == "string":
+        return clean_text(c) if blank_as_null else trim_spaces(c)
+    return _parsed(trim_spaces(c), "bigint" if type_name == "epoch_ms" else type_name)
+
+
+def checked_value(c: str | Column, type_name: str) -> Column:
+    """Second step: the value that :func:`parsed_value` gave, if it is in its type's range."""
     if type_name == "epoch_ms":
-        return epoch_ms_to_timestamp(text)
-    return lenient_cast(text, type_name)
+        return millis_to_timestamp(c)
+    return finite(c) if type_name == "double" else _col(c)
+
+
+def stage_value(c: str | Column, type_name: str) -> Column:
+    """Both steps in one expression, for single fields."""
+    return checked_value(parsed_value(c, type_name), type_name)
 
 
 def sentinel_to_null(c: str | Column, sentinel: int = 0) -> Column:

@@ -7,18 +7,19 @@ through the lenient casts, so a bad value is NULL rather than a failed job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playmart.functions.casting import stage_value
+from playmart.functions.casting import checked_value, parsed_value
 from playmart.schemas import LOG_STAGING, SONG_STAGING
 
 
-def stage(raw: DataFrame, spec: list[tuple[str, str, str]], blank_as_null: bool = True) -> DataFrame:
-    """One select built from a (raw field, staged name, type) spec."""
-    return raw.select(*[
-        stage_value(F.col(src), type_name, blank_as_null).alias(name)
-        for src, name, type_name in spec
-    ])
+def stage(raw: DataFrame, spec: list[tuple[str, str, str]], blank_as_null: bool = True,
+          keep: list[str] = ()) -> DataFrame:
+    """Two selects built from a (raw field, staged name, type) spec.
+
+    The first parses each text once; the checks of the second name the parsed value several times.
+    """
+    parsed = raw.select(*[parsed_value(src, type_name, blank_as_null).alias(name) for src, name, type_name in spec], *keep)
+    return parsed.select(*[checked_value(name, type_name).alias(name) for _, name, type_name in spec], *keep)
 
 
 def stage_songs(raw_songs: DataFrame, blank_as_null: bool = True) -> DataFrame:

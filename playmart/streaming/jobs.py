@@ -14,10 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.casting import stage_value
 from playmart.plans import star
 from playmart.plans.maintenance import merge_user_dimension
-from playmart.plans.staging import stage_logs
+from playmart.plans.staging import stage, stage_logs
 from playmart.schemas import DIM_USERS, FACT_SONGPLAYS, LOG_FIELDS, LOG_STAGING, PLAY_PAGE
 
 LATE_LIMIT = "7 days"
@@ -28,9 +27,8 @@ SESSION_IDLE_SECONDS = 1800
 
 def _staged_with_raw(raw: DataFrame) -> DataFrame:
     """Staged columns next to the raw fields they came from (raw names prefixed '_raw_')."""
-    return raw.select(
-        *[stage_value(F.col(src), t).alias(name) for src, name, t in LOG_STAGING],
-        *[F.col(f).alias(f"_raw_{f}") for f in LOG_FIELDS])
+    kept = [f"_raw_{f}" for f in LOG_FIELDS]
+    return stage(raw.select(*LOG_FIELDS, *[F.col(f).alias(k) for f, k in zip(LOG_FIELDS, kept)]), LOG_STAGING, keep=kept)
 
 
 def _run(query) -> None:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from playmart.operators.dedup import latest_rows_per_key
 from playmart.operators.ids import sequential_ids
 from playmart.plans import pipeline
-from playmart.plans.inputs import staged_logs_from_json
+from playmart.plans.inputs import stage_json, staged_landing_logs, staged_logs_from_json
 from playmart.plans.reference_sql import reference_sql
-from playmart.schemas import LOG_FIELDS, SONG_FIELDS, STAR_TABLES
+from playmart.schemas import LOG_FIELDS, LOG_STAGING, SONG_FIELDS, STAR_TABLES
 from playmart.sources.parquet import compact_partitions, read_table_at, write_table
 from playmart.sources.tables import raw_logs, raw_songs
 
@@ -47,15 +47,44 @@ def test_halves_of_the_refresh(spark, tmp_out):
     _check_tables(spark, root, tmp_out, summary)
 
 
-def test_json_numbers_and_bad_lines(spark, tmp_path):
+# Made up for the test; only the first three lines hold one JSON object each.
+LINES = ['{"page": "Home", "registration": 1725805334722.0, "ts": 1759962480698}', ' {"page": "A", "location": {"a" : 1.50,"b":"\\u00e9"}}\t',
+         '{"userID": 5, "page": true}', '[{"page": "B"}, {"page": "C"}]', '[{"page": "B"}]', '{"page": "D"} {"page": "E"}',
+         '{"page": "F"} and more', "{'page': 'G'}", '{"page": "H", "length": NaN}', '{"page": "I', "null", "7"]
+STAGED = [("Home", None, 1725805334, 1759962480), ("A", '{"a" : 1.50,"b":"\\u00e9"}', None, None), ("true", None, None, None)]
+
+
+def test_json_lines_are_one_object_each(spark, tmp_path):
     folder = tmp_path / "log_data/2025/11"
     folder.mkdir(parents=True)
-    # Made up for the test; the second line is cut off on purpose.
-    (folder / "a.json").write_text('{"page": "Home", "registration": 1725805334722.0, "ts": 1759962480698}\n{"page": "Ho\n\n')
+    (folder / "a.json").write_text("\n".join([*LINES, "", " \t", ""]))
     (folder / "_b.json").write_text('{"page": "Hidden"}\n')
+    query = "select page, location, unix_seconds(registration), unix_seconds(ts) from events"
+    expected = STAGED + [(None,) * 4] * (len(LINES) - len(STAGED))
     staged_logs_from_json(spark, str(tmp_path), view="events")
-    rows = spark.sql("select page, unix_seconds(registration), unix_seconds(ts) from events").collect()
-    assert sorted(map(tuple, rows), key=str) == [("Home", 1725805334, 1759962480), (None, None, None)]
+    assert_same_rows(spark.sql(query).collect(), expected)
+    lines = spark.createDataFrame([(line,) for line in [*LINES[:3], None, " "]], "line string")
+    rows = stage_json(spark, lines, LOG_STAGING, view="events")
+    assert_same_rows(spark.sql(query).collect(), STAGED)
+    assert rows.count() == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refresh_from_landing_lines(spark, tmp_path, scale):
+    """The same tables as from real files that hold the same lines."""
+    for path, text in duck(data_dir(scale)).execute(
+            "select path, string_agg(line, chr(10) order by line_no) from (select distinct * from raw_lines) group by path").fetchall():
+        file = tmp_path / "in" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+    got = pipeline.refresh_from_landing_lines(spark, data_dir(scale), str(tmp_path / "a")).collect()
+    expected = pipeline.full_refresh_from_json(spark, str(tmp_path / "in"), str(tmp_path / "b")).collect()
+    assert_same_rows(got, expected)
+    for spec in STAR_TABLES:
+        assert_same_rows(read_table_at(spark, spec, str(tmp_path / "a")).collect(),
+                         read_table_at(spark, spec, str(tmp_path / "b")).collect())
+    assert {r["table"]: r["row_count"] for r in got}["fact_songplays"] > 0
+    assert spark.table("stage_log_data").count() == staged_landing_logs(spark, data_dir(scale)).count() > 0
 
 
 def test_ids_are_positions_in_the_order(spark):

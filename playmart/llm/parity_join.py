@@ -14,9 +14,10 @@ at least the threshold times t, and they differ in at most (s + t) * (1 - j) / (
 * Texts with a key in common are compared by a short sketch, whose distance again bounds the
   difference from below, and then by their full sets.
 
-A group of copies must not cause all its pairs to be compared. Equal sets count as one node.
-Members of a key are first compared with one of them. Those still apart are compared with a text
-of the key's largest component, and what is then left with each other across components.
+A group of copies must not cause all its pairs to be compared. Equal sets count as one node. Each
+text is first compared with one other, with which it shares most keys. Then, as long as that links
+any, one text of each component is compared with one of the larger component that it shares most
+keys with. What is then left is compared across components.
 """
 
 from __future__ import annotations
@@ -49,7 +50,9 @@ _SALT = 0x9FB21C651E98DF25
 class Bands:
     """Set-size bands: a linked partner is in the same band or the next one."""
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, exact: bool = False):
+        self.exact = exact
+        self.keys = 1 << 31 if exact else KEYS
         ratio, edge = Fraction(100, percent), Fraction(1)
         self.edges: list[int] = []
         blocks = []
@@ -119,8 +122,8 @@ def block_keys(both: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.n
     text, band = np.repeat(text, cuts), np.repeat(band, cuts)
     blocks = bands.blocks[band]
     # A long text's first blocks hold its smallest hashes, which come first.
-    share = np.minimum(np.ceil(KEYS / blocks * 2.0**53), 2.0**53 - 1).astype(np.uint64)
-    ends = np.where(blocks > KEYS, np.searchsorted(
+    share = np.minimum(np.ceil(bands.keys / blocks * 2.0**53), 2.0**53 - 1).astype(np.uint64)
+    ends = np.where(blocks > bands.keys, np.searchsorted(
         both, (text.astype(np.uint64) << _HASH_BITS) | share, side="right"), bounds[text + 1])
     lengths = ends - bounds[text]
     owner = np.repeat(np.arange(len(text)), lengths)
@@ -129,7 +132,7 @@ def block_keys(both: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.n
     code = mix(low + (cut[owner].astype(np.uint64) + np.uint64(1)) * np.uint64(_SALT))
     spread = np.where(cut[owner] == 0, low, code >> _TEXT_SHIFT)
     block = (((spread >> np.uint64(21)) * blocks[owner].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
-    kept = np.minimum(blocks, KEYS)
+    kept = np.minimum(blocks, bands.keys)
     base = np.cumsum(kept) - kept
     inside = block < kept[owner]
     keys = np.zeros(int(kept.sum()), dtype=np.uint64)
@@ -137,7 +140,7 @@ def block_keys(both: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.n
     owner = np.repeat(np.arange(len(text)), kept)
     place = np.arange(len(keys)) - base[owner]
     tag = (band[owner] * 4096 + cut[owner]) * 4096 + place
-    full = keys != 0  # blocks without shingles say nothing
+    full = (keys != 0) | bands.exact  # blocks without shingles say little
     return mix(keys[full] ^ mix(tag[full].astype(np.uint64))), text[owner[full]]
 
 
@@ -204,40 +207,42 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      leader=_long(leaders[shared]))
 
 
-def _mixed(members: DataFrame, led: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of keys that still join several components.
+def _led(members: DataFrame) -> DataFrame:
+    """Each text (b) beside the leader with which it shares most keys (a)."""
+    shared = members.where("node != leader").groupBy("node", "leader").agg(F.count("*").alias("keys"))
+    return shared.groupBy("node").agg(F.min(F.struct(-F.col("keys"), "leader"))["leader"].alias("a")).select(
+        "a", F.col("node").alias("b"))
 
-    Most keys of a group of copies lie within its component. They are left out by looking at
-    each pair of a leader and a member once, however many keys it shares.
-    """
-    of = components.selectExpr("node as of", "component")
-    a, b = of.selectExpr("of as a", "component as component_a"), of.selectExpr("of as b", "component as component_b")
-    apart = led.join(a, "a", "left").join(b, "b", "left").where(
-        "coalesce(component_a, a) != coalesce(component_b, b)").selectExpr("a as leader", "b as node")
-    keys = members.join(apart, ["leader", "node"], "left_semi").select("key").distinct()
-    return members.join(keys, "key", "left_semi").select("key", "node")
 
+def _shares(keys: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """For each key in several components: its part in each (component, one member) and in the largest (main).
 
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of keys that join several components; ``main`` is the key's largest one."""
-    placed = members.join(components, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key", "component").agg(F.count("*").alias("members")).groupBy("key").agg(
-        F.max(F.struct("members", "component")).getField("component").alias("main"),
-        F.count("*").alias("components")).where("components > 1")
-    return placed.join(mixed, "key")
+    ``keys`` has an array of keys per text, so that texts, not keys, are joined with components.
+    The member stands for its component; which one it is changes with the key and with ``turn``.
+    """
+    placed = keys.join(components, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.explode("keys").alias("key"))
+    parts = placed.groupBy("key", "component").agg(
+        F.count("*").alias("members"), F.min(F.struct(F.xxhash64("key", "node", F.lit(turn)), "node"))["node"].alias("one"))
+    by_key = parts.groupBy("key").agg(F.max(F.struct("members", "component", "one")).alias("main"), F.count("*").alias("components"))
+    return parts.join(by_key.where("components > 1"), "key")
 
 
-def _with_main(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Each member outside its key's main component beside one text of that component.
+def _with_main(shares: DataFrame) -> DataFrame:
+    """One text of each component beside one of the larger component with which it shares most keys."""
+    between = shares.where("component != main.component").groupBy("component", "main.component").agg(
+        F.count("*").alias("keys"), F.min(F.struct("key", "main.one", F.col("one").alias("other"))).alias("pair")).toDF(
+        "component", "larger", "keys", "pair")
+    best = between.groupBy("component").agg(F.min(F.struct(-F.col("keys"), "larger", "pair"))["pair"].alias("pair"))
+    return best.select(F.col("pair.one").alias("a"), F.col("pair.other").alias("b")).distinct()
 
-    The text differs from key to key, so a member of a large group of copies that has no
-    link with one of them has a chance with many others.
-    """
-    chosen = apart.where("component = main").groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("key", "node"), "node")).getField("node").alias("other"))
-    pairs = apart.where("component != main").join(chosen, "key").selectExpr("other as a", "node as b").distinct()
-    return _close(pairs, nodes, percent)
+
+def _apart(keys: DataFrame, components: DataFrame, shares: DataFrame) -> DataFrame:
+    """Members of keys that join several components; ``main`` is the key's largest one."""
+    mixed = shares.groupBy("key").agg(F.first("main.component").alias("main"), F.first("components").alias("components"))
+    placed = keys.join(components, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.explode("keys").alias("key"))
+    return placed.join(mixed, "key")
 
 
 def _allows(percent: int) -> Column:
@@ -255,16 +260,17 @@ def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         _allows(percent)).select("a", "b")
 
 
-def _all_close(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _all_close(apart: DataFrame, nodes: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Pairs in different components that share a key and may be similar enough.
 
     A key shared by many components mostly stands for a passage that they quote. Linked texts
     share more than ``FEW`` keys (fewer with a probability below one in 10**8), so a text with
-    at most ``FEW`` crowded keys meets its partners at another key and leaves the crowded ones.
+    at most ``FEW`` crowded keys meets its partners at another key and leaves the crowded ones,
+    unless the search is ``exact``.
     """
-    crowded = apart.where(F.col("components") > CROWDED).groupBy("node").agg(F.count("*").alias("crowded"))
+    crowded = apart.where((F.col("components") > CROWDED) & ~F.lit(exact)).groupBy("node").agg(F.count("*").alias("crowded"))
     rows = apart.join(crowded, "node", "left").where(
-        (F.col("components") <= CROWDED) | (F.col("crowded") > FEW)).join(nodes, "node")
+        (F.col("components") <= CROWDED) | (F.col("crowded") > FEW) | F.lit(exact)).join(nodes, "node")
     a = rows.where("component != main").selectExpr(
         "key", "node as a", "component as component_a", "size as size_a", "sketch as sketch_a")
     b = rows.selectExpr("key", "node as b", "component as component_b", "main", "size as size_b", "sketch as sketch_b")
@@ -324,7 +330,7 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    percent: int = PERCENT) -> DataFrame:
+                    percent: int = PERCENT, exact: bool = False) -> DataFrame:
     """One row per input row: its id, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included. Texts
@@ -332,30 +338,41 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component is their own id. Rows that repeat an id or a text are returned as often as they
     occur. A null id is returned as null; it belongs to its text's component, whose id is null
     only if no member has an id. Other columns are ignored. ``percent`` is the least Jaccard
-    similarity, from 50 to 99.
+    similarity, from 50 to 99. ``exact`` looks at all blocks of every text and at all texts of a
+    block, which leaves no chance of a lost link but takes far longer on large tables.
     """
     if not 50 <= percent <= 99:
         raise ValueError("percent must be from 50 to 99")
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scratch = Scratch(spark, "parity-join")
-    bands = Bands(percent)
+    bands = Bands(percent, exact)
     found = scratch.write(regroup(docs, partial(_read_texts, bands=bands), _meet, _FOUND_SQL), "found")
     members = found.where("kind = 'key'").select("key", "node", "leader")
     nodes = found.where("kind = 'node'").select("node", "size", "sketch")
+    # A text has a bounded number of keys.
+    keys = scratch.write(members.groupBy("node").agg(F.collect_list("key").alias("keys")), "keys")
 
-    led = scratch.write(members.where("node != leader").selectExpr("leader as a", "node as b").distinct(), "led")
-    links = scratch.write(_links(scratch.write(_close(led, nodes, percent), "led_pairs"), found, docs, percent), "links")
+    pairs = scratch.write(_close(_led(members), nodes, percent), "pairs")
+    links = scratch.write(_links(pairs, found, docs, percent), "links")
     components = scratch.write(_components(links), "components")
-    mixed = scratch.write(_mixed(members, led, components), "mixed")
-    for step, candidates in (("main", _with_main), ("all", _all_close)):
-        apart = scratch.write(_apart(mixed, components), f"{step}_apart")
-        pairs = scratch.write(candidates(apart, nodes, percent), f"{step}_pairs")
-        more = scratch.write(_links(pairs, found, docs, percent), f"{step}_links")
-        if not more.isEmpty():
-            components = scratch.write(_merged(components, more), f"{step}_components")
-        scratch.drop(f"{step}_apart", f"{step}_pairs", f"{step}_links")
-    scratch.drop("led", "led_pairs", "links", "mixed")
+    scratch.drop("pairs", "links")
+    turn = 0
+    while True:
+        shares = scratch.write(_shares(keys, components, turn), f"shares_{turn}")
+        pairs = scratch.write(_close(_with_main(shares), nodes, percent), f"pairs_{turn}")
+        more = scratch.write(_links(pairs, found, docs, percent), f"links_{turn}")
+        if more.isEmpty():
+            break
+        components = scratch.write(_merged(components, more), f"components_{turn}")
+        scratch.drop(f"shares_{turn}", f"pairs_{turn}", f"links_{turn}")
+        turn += 1
+    apart = scratch.write(_apart(keys, components, shares), "apart")
+    pairs = scratch.write(_all_close(apart, nodes, percent, exact), "last_pairs")
+    more = scratch.write(_links(pairs, found, docs, percent), "last_links")
+    if not more.isEmpty():
+        components = scratch.write(_merged(components, more), "last_components")
+    scratch.drop("keys", f"shares_{turn}", f"pairs_{turn}", f"links_{turn}", "apart", "last_pairs", "last_links")
 
     texts = found.where("kind = 'text'").select("id", "node", "size")
     placed = texts.where("size > 0").join(components, "node", "left").select(

@@ -51,7 +51,8 @@ def _same(frame, expected):
     assert sorted(map(tuple, frame.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_near_duplicates(docs, rows):
+@pytest.mark.parametrize("exact", [False, True])
+def test_near_duplicates(docs, rows, exact):
     sets = []
     for _, text in rows:
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -64,10 +65,42 @@ def test_near_duplicates(docs, rows):
     least = defaultdict(list)
     for (doc, _), c in zip(rows, component):
         least[c] += [doc] if doc is not None else []
-    _same(parity_join.near_duplicates(docs), [
+    _same(parity_join.near_duplicates(docs, exact=exact), [
         (doc, len(s), min(least[c], default=None) if s else doc) for (doc, _), s, c in zip(rows, sets, component)])
 
 
+def test_groups_of_near_copies(spark):
+    """Exact and default search agree on made-up groups whose members differ from each other."""
+    random.seed(11)
+    texts = []
+    for _ in range(3):
+        base = random.choices(range(5000), k=random.randint(40, 400))
+        for _ in range(40):
+            words = list(base)
+            for at in random.sample(range(len(base)), len(base) // random.randint(25, 60)):
+                words[at] = random.randrange(5000)
+            texts.append(" ".join(map(str, words)))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = parity_join.near_duplicates(frame).collect()
+    assert sorted(found) == sorted(parity_join.near_duplicates(frame, exact=True).collect())
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = {r["doc_id"]: r["component_id"] for r in found}
+    linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(linked) > 300
+    assert all(component[i] == component[j] for i, j in linked)
+    assert len(set(component.values())) == len(texts) - _joins(len(texts), linked)
+
+
+def _joins(count, linked):
+    """Links that join two components."""
+    top, joins = list(range(count)), 0
+    for i, j in linked:
+        if top[i] != top[j]:
+            joins += 1
+            top = [top[j] if t == top[i] else t for t in top]
+    return joins
+
+
 def test_sketches_never_exceed_the_difference():
     random_values = np.random.default_rng(1)
     for _ in range(50):

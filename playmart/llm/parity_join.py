@@ -15,9 +15,9 @@ at least the threshold times t, and they differ in at most (s + t) * (1 - j) / (
   difference from below, and then by their full sets.
 
 A group of copies must not cause all its pairs to be compared. Equal sets count as one node. Each
-text is first compared with one other, with which it shares most keys. Then, as long as that links
-any, one text of each component is compared with one of the larger component that it shares most
-keys with. What is then left is compared across components.
+text is first compared with one other, with which it shares most keys. Then, ``ROUNDS`` times, one
+text of each component is compared with one of the larger component that it shares most keys with,
+which leaves few texts of a group apart. What is left is compared across components.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 KEYS = 64
 SKETCH_BITS = 1024
+ROUNDS = 2
 CROWDED = 20
 FEW = 3
 _HASH_BITS = np.uint64(53)
@@ -228,17 +229,25 @@ def _shares(keys: DataFrame, components: DataFrame, turn: int) -> DataFrame:
     return parts.join(by_key.where("components > 1"), "key")
 
 
-def _with_main(shares: DataFrame) -> DataFrame:
-    """One text of each component beside one of the larger component with which it shares most keys."""
-    between = shares.where("component != main.component").groupBy("component", "main.component").agg(
+def _with_main(shares: DataFrame, last: bool) -> DataFrame:
+    """One text of each component beside one of the larger component with which it shares most keys.
+
+    The ``last`` time there is such a pair for each key, so that a text of a large group that has
+    no link with one member has a chance with many others.
+    """
+    outside = shares.where("component != main.component")
+    if last:
+        return outside.selectExpr("main.one as a", "one as b").distinct()
+    between = outside.groupBy("component", "main.component").agg(
         F.count("*").alias("keys"), F.min(F.struct("key", "main.one", F.col("one").alias("other"))).alias("pair")).toDF(
         "component", "larger", "keys", "pair")
     best = between.groupBy("component").agg(F.min(F.struct(-F.col("keys"), "larger", "pair"))["pair"].alias("pair"))
     return best.select(F.col("pair.one").alias("a"), F.col("pair.other").alias("b")).distinct()
 
 
-def _apart(keys: DataFrame, components: DataFrame, shares: DataFrame) -> DataFrame:
+def _apart(keys: DataFrame, components: DataFrame) -> DataFrame:
     """Members of keys that join several components; ``main`` is the key's largest one."""
+    shares = _shares(keys, components, ROUNDS)
     mixed = shares.groupBy("key").agg(F.first("main.component").alias("main"), F.first("components").alias("components"))
     placed = keys.join(components, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), F.explode("keys").alias("key"))
@@ -357,22 +366,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = scratch.write(_links(pairs, found, docs, percent), "links")
     components = scratch.write(_components(links), "components")
     scratch.drop("pairs", "links")
-    turn = 0
-    while True:
+    for turn in range(ROUNDS):
         shares = scratch.write(_shares(keys, components, turn), f"shares_{turn}")
-        pairs = scratch.write(_close(_with_main(shares), nodes, percent), f"pairs_{turn}")
+        pairs = scratch.write(_close(_with_main(shares, turn == ROUNDS - 1), nodes, percent), f"pairs_{turn}")
         more = scratch.write(_links(pairs, found, docs, percent), f"links_{turn}")
-        if more.isEmpty():
-            break
-        components = scratch.write(_merged(components, more), f"components_{turn}")
+        if not more.isEmpty():
+            components = scratch.write(_merged(components, more), f"components_{turn}")
         scratch.drop(f"shares_{turn}", f"pairs_{turn}", f"links_{turn}")
-        turn += 1
-    apart = scratch.write(_apart(keys, components, shares), "apart")
+    apart = scratch.write(_apart(keys, components), "apart")
     pairs = scratch.write(_all_close(apart, nodes, percent, exact), "last_pairs")
     more = scratch.write(_links(pairs, found, docs, percent), "last_links")
     if not more.isEmpty():
         components = scratch.write(_merged(components, more), "last_components")
-    scratch.drop("keys", f"shares_{turn}", f"pairs_{turn}", f"links_{turn}", "apart", "last_pairs", "last_links")
+    scratch.drop("keys", "apart", "last_pairs", "last_links")
 
     texts = found.where("kind = 'text'").select("id", "node", "size")
     placed = texts.where("size > 0").join(components, "node", "left").select(

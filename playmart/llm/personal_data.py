@@ -214,8 +214,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def _mask(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(column).to_pylist()
-        for i, spans in enumerate(batch.column("_spans").to_pylist()):
+        docs = pa.RecordBatch.from_struct_array(batch.column("doc"))
+        place = docs.schema.get_field_index(column)
+        texts = docs.column(place).to_pylist()
+        for i, spans in enumerate(batch.column("spans").to_pylist()):
             if spans:
                 out, at = [], 0
                 for span in spans:
@@ -223,15 +225,15 @@ def _mask(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordB
                         out += [texts[i][at:max(at, span["start"])], f"<{KINDS[span['kind']]}>"]
                         at = span["end"]
                 texts[i] = "".join(out) + texts[i][at:]
-        place = batch.schema.get_field_index(column)
-        masked = batch.set_column(place, column, pa.array(texts, batch.schema.field(place).type))
-        yield masked.select([n for n in batch.schema.names if n != "_spans"])
+        yield docs.set_column(place, column, pa.array(texts, docs.schema.field(place).type))
 
 
 def mask_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with each identifier replaced by its kind, such as ``<email>``; all columns stay."""
+    """``docs`` with each identifier replaced by its kind, such as ``<email>``; all columns stay.
+
+    Null and empty texts stay as they are. Repeated rows are masked alike and all returned.
+    """
     found = find_personal_data(docs, id_column, text_column).where(F.size("spans") > 0).groupBy("ref").agg(
-        F.first("spans").alias("_spans"))
-    joined = docs.withColumn("_ref", F.xxhash64(id_column, text_column)).join(
-        found, F.col("_ref") == F.col("ref"), "left").select(*[docs[c] for c in docs.columns], "_spans")
-    return joined.mapInArrow(partial(_mask, column=text_column), docs.schema)
+        F.first("spans").alias("spans"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("ref"))
+    return rows.join(found, "ref", "left").select("doc", "spans").mapInArrow(partial(_mask, column=text_column), docs.schema)

@@ -17,14 +17,15 @@ BUCKET_SECONDS = 86_400
 
 
 def canonical_url(url: Column) -> Column:
-    """Host and path of a url without scheme, "www.", port, fragment, final slash and tracking
-    parameters; the other parameters in order. Null stays null."""
+    """Host and path of a url without scheme, "www.", the scheme's usual port, fragment, final slash
+    and tracking parameters; the other parameters in order. Null without a host."""
     plain = F.regexp_replace(F.trim(url), r"#.*$", "")
-    host = F.regexp_replace(F.lower(F.regexp_extract(plain, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?]*)", 1)), r"^www\.|:\d*$", "")
+    host = F.lower(F.regexp_extract(plain, r"^((?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?]*)", 1))
+    host = F.regexp_replace(F.regexp_replace(host, r"^(http://.*):80$|^(https://.*):443$|^(.*):$", "$1$2$3"), r"^[^/]*//(www\.)?", "")
     path = F.regexp_replace(F.regexp_extract(plain, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?]*([^?]*)", 1), r"/+$", "")
     query = F.array_join(F.array_sort(F.filter(
         F.split(F.regexp_extract(plain, r"\?(.*)$", 1), "&"), lambda p: (p != "") & ~F.lower(p).rlike(TRACKING))), "&")
-    return F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    return F.concat(F.nullif(host, F.lit("")), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
 def _agree(name: str) -> Column:
@@ -41,7 +42,7 @@ def resolve_revisits(captures: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     names. ``payload_id`` is the record whose body the revisit stands for. ``outcome`` is
     "resolved"; "changed" if the latest earlier response has another etag or, without etags,
     another modification time; "unproven" if they have no validator in common; or "missing" if
-    there is no earlier response, the url or the time is null. Only resolved rows have a
+    there is no earlier response, the url is null or has no host, or the time is null. Only resolved rows have a
     payload and headers: those of the response, updated by the ``UPDATED_HEADERS`` of the
     revisit. Of several responses at one time the largest record_id counts; one at the
     revisit's own time isn't earlier. Other columns are ignored.

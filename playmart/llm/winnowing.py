@@ -47,9 +47,8 @@ def _grams(hashes: str, size: int) -> Column:
 
 def _fingerprints(rows: DataFrame, window: int, short: list[int]) -> DataFrame:
     """``rows`` (key, text) to distinct (key, print); windows of the ``short`` sizes in full."""
-    # Lowering all letters alike can only add matches here, and is much faster.
     size = min(GRAM_WORDS, window)
-    hashed = _computed(rows, F.col("key"), F.transform(_split(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = _computed(rows, F.col("key"), F.transform(_split(F.translate("text", _UPPER, _LOWER)), lambda w: F.xxhash64(w)).alias("hashes"))
     grams = _computed(hashed, F.col("key"), F.col("hashes"), _grams("hashes", size).alias("grams"))
     width = window - size + 1
     least = F.when(F.size("grams") >= width, F.transform(

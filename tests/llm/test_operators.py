@@ -315,3 +315,33 @@ def test_empty_tables(spark, docs):
                    personal_data.find_personal_data(none)):
         assert result.count() == 0
     assert winnowing.find_leaks(docs, benchmark).where(F.col("contaminated")).isEmpty()
+    assert personal_data.mask_personal_data(none).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)]])
+def test_labels_of_one_kind_reject_nothing(spark, docs, labels):
+    model = preference.learn_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    scores = docs.select(preference.quality_score(model, "text").alias("score"))
+    assert scores.where(F.col("score") >= preference.CUT_SCORE).count() == docs.count()
+
+
+def test_letters_beyond_ascii_keep_their_case(spark):
+    """A final sigma is written differently, but no letter beyond A-Z is changed."""
+    docs = spark.createDataFrame([(1, "x \u0391\u03a3.b y"), (2, "x \u03b1\u03c3.b y")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "\u0391\u03a3 B")], "item_id long, text string")
+    assert sorted((r["doc_id"], r["n_hit"]) for r in winnowing.find_leaks(docs, items).collect()) == [(1, 2), (2, 0)]
+
+
+def test_masking_with_columns_of_any_name(spark):
+    # Addresses made up for the test.
+    rows = [(1, "write to a@b.example now", 5, "x"), (1, "write to a@b.example now", 5, "x"), (2, None, 6, None), (None, "", 7, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, ref int, spans string")
+    masked = [(i, text and text.replace("a@b.example", "<email>"), *rest) for i, text, *rest in rows]
+    _same(personal_data.mask_personal_data(frame), masked)
+
+
+@pytest.mark.parametrize("url, page", [
+    ("http://a.example:80/x/", "a.example/x"), ("https://www.a.example:443/x", "a.example/x"), ("http://a.example:8080/x", "a.example:8080/x"),
+    ("https://a.example:80", "a.example:80"), ("//A.example?b=1&a=2", "a.example?a=2&b=1"), ("a.example/x", None), ("", None), (None, None)])
+def test_canonical_urls(spark, url, page):
+    assert spark.createDataFrame([(url,)], "url string").select(revisits.canonical_url(F.col("url"))).first()[0] == page

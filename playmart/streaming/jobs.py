@@ -9,10 +9,12 @@ folder per batch id, so a replayed batch rewrites its own version.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playmart.plans import star
 from playmart.plans.maintenance import merge_user_dimension
@@ -66,84 +68,23 @@ def fact_append(raw_stream: DataFrame, staged_songs: DataFrame, output_path: str
             conf.set(STATE_STORE, store)
 
 
-def hourly_plays(raw_stream: DataFrame, table_root: str, checkpoint_path: str) -> None:
-    """Plays and distinct listeners per one-hour event-time window, late rows up to 7 days.
+def hourly_plays(raw_stream: DataFrame, output_path: str, checkpoint_path: str) -> None:
+    """Append plays and distinct listeners of each one-hour event-time window once it closes.
 
-    Each micro-batch is reduced to plays per (window, user) and merged into the open
-    windows. The watermark trails the newest event time seen by seven days: rows older
-    than it when they arrive are dropped, and a window whose end it has passed is emitted
-    once to the closed table (by batch id) and leaves the state.
+    The watermark trails the newest play by seven days: later rows are dropped, and a window is
+    written when it has passed its end. Windows still open when the input ends stay in the
+    checkpoint's state, where the next run takes them up.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        plays = stage_logs(batch).where(
-            (F.col("page") == F.lit(PLAY_PAGE)) & F.col("ts").isNotNull())
-        previous = _latest_version(spark, table_root, batch_id)
-        if previous is None:
-            open_windows = spark.createDataFrame([], HOURLY_STATE)
-            watermark = None
-        else:
-            open_windows = spark.read.parquet(f"{previous}/open")
-            watermark = spark.read.parquet(f"{previous}/clock").first()[1]
-        if watermark is not None:
-            plays = plays.where(F.col("ts") >= F.lit(watermark))
-        partial = plays.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "user_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"))
-        merged = open_windows.unionByName(partial).groupBy("window_start", "user_id").agg(
-            F.sum("n").cast("bigint").alias("n"))
-        newest = plays.agg(F.max("ts")).first()[0]
-        clock = spark.read.parquet(f"{previous}/clock").first()[0] if previous else None
-        if newest is not None and (clock is None or newest > clock):
-            clock = newest
-        watermark = None if clock is None else clock - LATE_DELTA
-        out = f"{table_root}/v{batch_id}"
-        closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark)) \
-            if watermark is not None else F.lit(False)
-        merged.where(~closed).write.mode("overwrite").parquet(f"{out}/open")
-        _window_totals(merged.where(closed)).withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(f"{table_root}/closed")
-        spark.createDataFrame([(clock, watermark)], "clock timestamp, watermark timestamp") \
-            .write.mode("overwrite").parquet(f"{out}/clock")
-        _commit_version(spark, table_root, batch_id)
-
-    query = (raw_stream.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
-    _run(query)
-
-
-HOURLY_STATE = "window_start timestamp, user_id bigint, n bigint"
-LATE_DELTA = dt.timedelta(days=7)
+    plays = star.plays(stage_logs(raw_stream)).withWatermark("ts", LATE_LIMIT)
+    by_user = plays.groupBy(F.window("ts", "1 hour"), "user_id").agg(F.count("*").alias("n"))
+    hourly = by_user.groupBy(F.window(F.window_time("window"), "1 hour")).agg(
+        F.sum("n").alias("plays"), F.count("user_id").alias("listeners"))
+    _append(hourly.select(F.col("window.start").alias("window_start"), "plays", "listeners"), output_path, checkpoint_path)
 
 
-def _window_totals(per_user: DataFrame) -> DataFrame:
-    return per_user.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("plays"),
-        F.count("user_id").cast("bigint").alias("listeners"))
-
-
-def read_hourly_plays(spark: SparkSession, table_root: str) -> DataFrame:
-    """Every window with a play: the emitted ones and those still open at the stream's end."""
-    return _read_closed_and_open(spark, table_root, _window_totals,
-                                 ["window_start", "plays", "listeners"], HOURLY_STATE)
-
-
-def _read_closed_and_open(spark, table_root, finish, columns, empty_schema) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
-    path = _latest_version(spark, table_root, 2 ** 62)
-    if path is None:
-        return finish(spark.createDataFrame([], empty_schema)).select(*columns)
-    batch_id = int(path.rsplit("/v", 1)[1])
-    result = finish(spark.read.parquet(f"{path}/open")).select(*columns)
-    try:
-        closed = spark.read.parquet(f"{table_root}/closed").where(F.col("batch_id") <= batch_id)
-        result = result.unionByName(closed.select(*columns))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    return result
+def _append(result: DataFrame, output_path: str, checkpoint_path: str) -> None:
+    _run(result.writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint_path)
+         .outputMode("append").trigger(availableNow=True).start())
 
 
 def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
@@ -196,82 +137,44 @@ def read_user_latest(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(f"{path}/users").select(*DIM_USERS.columns)
 
 
-SESSION_STATE = ("user_id bigint, session_id bigint, started timestamp, ended timestamp, "
-                 "events bigint, plays bigint, songs array<struct<a:string,s:string>>")
-
-
-def session_summary(raw_stream: DataFrame, table_root: str, checkpoint_path: str) -> None:
-    """Summarize logged (user_id, session_id) sessions as their rows arrive.
-
-    Each micro-batch is reduced to partial sums per session and merged into the open
-    sessions (min/max times, summed counts, union of distinct song keys). The watermark
-    trails the newest event time by 7 days; rows older than it are ignored, and a session
-    whose last row is 30 minutes behind it is final and moves to the closed table.
+SESSION = "user_id long, session_id long, started timestamp, ended timestamp, events long, plays long, distinct_songs long, duration_s long"
+_SESSION_STATE = "started long, ended long, events long, plays long, songs array<string>"
+
+
+def _follow_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a session's new rows to its state, or return it once it has been idle for long enough."""
+    started, ended, events, plays, songs = state.get if state.exists else (None, None, 0, 0, [])
+    if state.hasTimedOut:
+        state.remove()
+        user, session = (None if pd.isna(k) else int(k) for k in key)
+        yield pd.DataFrame({
+            "user_id": pd.array([user], "Int64"), "session_id": [session], "started": pd.to_datetime([started], unit="s"),
+            "ended": pd.to_datetime([ended], unit="s"), "events": [events], "plays": [plays], "distinct_songs": [len(songs)],
+            "duration_s": [ended - started]})
+        return
+    songs = set(songs)
+    for rows in batches:
+        seconds = [int(rows["second"].min()), int(rows["second"].max()), *([] if started is None else [started, ended])]
+        started, ended = min(seconds), max(seconds)
+        events += len(rows)
+        plays += int(rows["is_play"].sum())
+        songs.update(rows["song"].dropna())
+    state.update((started, ended, events, plays, sorted(songs)))
+    state.setTimeoutTimestamp(max((ended + SESSION_IDLE_SECONDS) * 1000, state.getCurrentWatermarkMs() + 1))
+
+
+def session_summary(raw_stream: DataFrame, output_path: str, checkpoint_path: str) -> None:
+    """Append a summary of each logged (user_id, session_id) session once it has been idle for 30 minutes.
+
+    Time is the watermark, which trails the newest event by seven days; rows older than that are
+    ignored. Sessions still open when the input ends stay in the checkpoint's state.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        logs = stage_logs(batch).where(F.col("session_id").isNotNull() & F.col("ts").isNotNull())
-        previous = _latest_version(spark, table_root, batch_id)
-        if previous is None:
-            open_sessions = spark.createDataFrame([], SESSION_STATE)
-            newest_seen = None
-        else:
-            open_sessions = spark.read.parquet(f"{previous}/open")
-            newest_seen = spark.read.parquet(f"{previous}/clock").first()[0]
-        if newest_seen is not None:
-            logs = logs.where(F.col("ts") >= F.lit(newest_seen) - F.expr(f"INTERVAL {LATE_LIMIT}"))
-        is_play = F.col("page") == F.lit(PLAY_PAGE)
-        key = F.when(is_play & F.upper("artist").isNotNull() & F.upper("song").isNotNull(),
-                     F.struct(F.upper("artist").alias("a"), F.upper("song").alias("s")))
-        partial = logs.groupBy("user_id", "session_id").agg(
-            F.min("ts").alias("started"), F.max("ts").alias("ended"),
-            F.count(F.lit(1)).cast("bigint").alias("events"),
-            F.count(F.when(is_play, F.lit(1))).cast("bigint").alias("plays"),
-            F.collect_set(key).alias("songs"))
-        merged = open_sessions.unionByName(partial).groupBy("user_id", "session_id").agg(
-            F.min("started").alias("started"), F.max("ended").alias("ended"),
-            F.sum("events").cast("bigint").alias("events"),
-            F.sum("plays").cast("bigint").alias("plays"),
-            F.array_distinct(F.flatten(F.collect_list("songs"))).alias("songs"))
-        clock = merged.agg(F.max("ended")).first()[0]
-        if newest_seen is not None and (clock is None or clock < newest_seen):
-            clock = newest_seen
-        # A session closes once the watermark (newest event time less the lateness limit)
-        # is 30 minutes past its last row, so no accepted late row can reopen it.
-        idle = (F.col("ended") + F.expr(f"INTERVAL {SESSION_IDLE_SECONDS} SECONDS")
-                < F.lit(clock) - F.expr(f"INTERVAL {LATE_LIMIT}"))
-        out = f"{table_root}/v{batch_id}"
-        merged.where(~idle).write.mode("overwrite").parquet(f"{out}/open")
-        # Closed sessions are appended once per batch id (replaced if the batch is replayed).
-        merged.where(idle).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(f"{table_root}/closed")
-        spark.createDataFrame([(clock,)], "clock timestamp").write.mode("overwrite").parquet(
-            f"{out}/clock")
-        _commit_version(spark, table_root, batch_id)
-
-    query = (raw_stream.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
-    _run(query)
-
-
-def read_session_summary(spark: SparkSession, table_root: str) -> DataFrame:
-    """All sessions, the still-open ones closed at the end of the stream."""
-    from pyspark.errors import AnalysisException
-
-    path = _latest_version(spark, table_root, 2 ** 62)
-    if path is None:
-        return spark.createDataFrame([], SESSION_STATE)
-    batch_id = int(path.rsplit("/v", 1)[1])
-    sessions = spark.read.parquet(f"{path}/open")
-    try:
-        closed = spark.read.parquet(f"{table_root}/closed").where(F.col("batch_id") <= batch_id)
-        sessions = sessions.unionByName(closed.drop("batch_id"))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    return sessions.select(
-        "user_id", "session_id", "started", "ended", "events", "plays",
-        F.size("songs").cast("bigint").alias("distinct_songs"),
-        (F.unix_seconds("ended") - F.unix_seconds("started")).cast("bigint").alias("duration_s"))
+    rows = stage_logs(raw_stream).where("session_id is not null and ts is not null").withWatermark("ts", LATE_LIMIT)
+    is_play = F.coalesce(F.col("page") == PLAY_PAGE, F.lit(False))
+    # One digest per artist and title, so that a session's state stays small.
+    song = F.when(is_play & F.col("artist").isNotNull() & F.col("song").isNotNull(),
+                  F.md5(F.to_json(F.array(F.upper("artist"), F.upper("song")))))
+    slim = rows.select("user_id", "session_id", "ts", F.unix_seconds("ts").alias("second"), is_play.alias("is_play"), song.alias("song"))
+    sessions = slim.groupBy("user_id", "session_id").applyInPandasWithState(
+        _follow_session, SESSION, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    _append(sessions, output_path, checkpoint_path)

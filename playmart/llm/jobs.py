@@ -82,8 +82,8 @@ def _has_kind(kind: int, span: Column) -> Column:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of ``pages`` and its length in code points."""
-    return templates.extract_main_text(read_table(spark, root, "pages")).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    return templates.extract_main_text(read_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template")
 
 
 def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -291,6 +291,28 @@ def test_main_text(spark):
     assert (found[20], found[21], found[22]) == ("plain", "", "a\n\nb")
 
 
+def test_elements_drawn_from_a_stock_are_template(spark):
+    """Found by recurrence alone: the class names say nothing."""
+    pages = [(i, f"https://a.example/{i}", f"<div class=x7><a>menu {i % 4}</a></div><div class=x8>text {i}<p>more {i}</p></div>"
+              f"<div class=x9>once {i}</div><p>same</p>") for i in range(20)]
+    pages += [(20 + i, f"https://b.example/{i}", "<div class=x7>menu</div><p>same</p>") for i in range(3)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r["page_id"]: (r["text"], r["n_template"]) for r in templates.extract_main_text(frame).collect()}
+    assert found == {i: (f"text {i}\n\nmore {i}\n\nonce {i}", 2) if i < 20 else ("menu\n\nsame", 0) for i in range(23)}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<body class='has-sidebar'><nav>n</nav><article>a</article><div class=sidebar>s</div></body>", "a"),
+    ("<div class='with-sidebar'><article>a</article><p>b</p></div>", "a"),
+    ("<form><nav>n</nav><article>a</article><input></form>", "a"),
+    ("<form><nav>n</nav><h1>t</h1><p>a</p></form>", "t\n\na"),
+    ("<header>h</header><article><header><h1>t</h1></header><p>a</p><form>f</form><footer>x</footer></article>", "t\n\na"),
+    ("<article>a</article><div class=comments><article>c</article></div>", "a"),
+    ("<p>a</p><form>f</form>", "a"), ("<nav>n</nav>", ""), ("", "")])
+def test_elements_that_hold_the_article_stay(html, text):
+    assert templates.main_text(html, set()) == (text, 0)
+
+
 def test_revisits(spark):
     def at(day, hour=0):
         return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)

@@ -43,21 +43,12 @@ def behaviour_features(logs: DataFrame, until: dt.datetime) -> DataFrame:
     return rows.groupBy("user_id").agg(*aggs)
 
 
-def churn_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
-                 end: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), holdout_mod: int = 5
-                 ) -> tuple[DataFrame, float | None]:
-    """Score users active before ``start`` (not cancelled before it) by their chance to
-    cancel in [start, end). Users with ``user_id % holdout_mod == 0`` are held out of
-    training. Returns (user_id, label, held_out, score) and the held-out AUC."""
-    features = behaviour_features(logs, start).where(F.col("_cancelled_before") == 0)
-    cancels = logs.where((F.col("page") == CANCEL_PAGE) & F.col("user_id").isNotNull()
-                         & (F.col("ts") >= F.lit(start).cast("timestamp"))
-                         & (F.col("ts") < F.lit(end).cast("timestamp"))) \
-        .select("user_id").distinct().withColumn("_cancelled", F.lit(1))
-    data = features.join(cancels, "user_id", "left").select(
-        "*", F.coalesce("_cancelled", F.lit(0)).cast("int").alias("label"),
+def _scores(features: DataFrame, positives: DataFrame, holdout_mod: int) -> tuple[DataFrame, float | None]:
+    """Chance of each user in ``features`` to be among ``positives``, learned from those not held out."""
+    data = features.join(positives.select("user_id").distinct().withColumn("_positive", F.lit(1)), "user_id", "left").select(
+        "*", F.coalesce("_positive", F.lit(0)).cast("int").alias("label"),
         (F.pmod("user_id", F.lit(holdout_mod)) == 0).alias("held_out"))
-    inputs = [c for c in features.columns if c not in ("user_id", "_cancelled_before")]
+    inputs = [c for c in features.columns if c not in ("user_id", "_cancelled_before", "_level")]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features"),
@@ -76,13 +67,50 @@ def churn_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1, t
     return scored, auc
 
 
-def churn_model(spark: SparkSession, root: str) -> DataFrame:
-    """Churn scores for the first quarter of 2026; the held-out AUC is logged and written
-    next to the scores in the run folder."""
-    scored, auc = churn_scores(StarInputs(spark, root).logs)
-    out = new_run_dir(spark, "churn-model")
+def _between(logs: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    return logs.where(F.col("user_id").isNotNull() & (F.col("ts") >= F.lit(start).cast("timestamp"))
+                      & (F.col("ts") < F.lit(end).cast("timestamp")))
+
+
+def churn_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+                 end: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), holdout_mod: int = 5
+                 ) -> tuple[DataFrame, float | None]:
+    """Score users active before ``start`` (not cancelled before it) by their chance to
+    cancel in [start, end). Users with ``user_id % holdout_mod == 0`` are held out of
+    training. Returns (user_id, label, held_out, score) and the held-out AUC."""
+    features = behaviour_features(logs, start).where(F.col("_cancelled_before") == 0)
+    return _scores(features, _between(logs, start, end).where(F.col("page") == CANCEL_PAGE), holdout_mod)
+
+
+def upgrade_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+                   end: dt.datetime = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), holdout_mod: int = 5
+                   ) -> tuple[DataFrame, float | None]:
+    """Score users whose last event before ``start`` was at the free level by their chance to
+    have a paid event in [start, end). At equal times "free" counts as the earlier one. Otherwise
+    like :func:`churn_scores`."""
+    before = logs.where(F.col("ts") < F.lit(start).cast("timestamp")).groupBy("user_id").agg(
+        F.max(F.struct("ts", "level"))["level"].alias("_level"))
+    features = behaviour_features(logs, start).where(F.col("_cancelled_before") == 0).join(
+        before.where(F.col("_level") == "free"), "user_id")
+    return _scores(features, _between(logs, start, end).where(F.col("level") == "paid"), holdout_mod)
+
+
+def _stored(spark: SparkSession, job: str, scored: DataFrame, auc: float | None) -> DataFrame:
+    """Write scores and the held-out AUC into a new run folder; returns the scores."""
+    out = new_run_dir(spark, job)
     scored.write.mode("overwrite").parquet(f"{out}/scores")
     spark.createDataFrame([("held_out_auc", auc)], "metric string, value double") \
         .write.mode("overwrite").parquet(f"{out}/metrics")
-    log.info("churn model held-out AUC: %s", auc)
+    log.info("%s held-out AUC: %s", job, auc)
     return spark.read.parquet(f"{out}/scores")
+
+
+def churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Churn scores for the first quarter of 2026; the held-out AUC is logged and written
+    next to the scores in the run folder."""
+    return _stored(spark, "churn-model", *churn_scores(StarInputs(spark, root).logs))
+
+
+def upgrade_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each free user to pay in January 2026; stored like the churn scores."""
+    return _stored(spark, "upgrade-model", *upgrade_scores(StarInputs(spark, root).logs))

@@ -68,22 +68,24 @@ def session_gap_sessions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 def daily_active_users(logs: DataFrame) -> DataFrame:
     """DAU, WAU (7 days ending that day) and MAU (30 days) for every day of the span.
 
-    Each distinct (user, day) is spread to the 30 days whose windows contain it, then users
-    are counted distinctly per day; the per-day fill is bounded by the span.
+    An active day makes a user count on that day and those after it, up to the window's length. Where
+    this overlaps with the user's previous active day, only the new part is added, so the
+    starts and ends of these parts sum up to distinct users.
     """
     active = _known(logs).select("user_id", utc_day("ts").alias("day")).distinct()
-    spread = active.select(
-        "user_id", "day",
-        F.explode(F.sequence(F.lit(0), F.lit(29))).alias("_ahead")).select(
-        "user_id", F.date_add("day", F.col("_ahead")).alias("day"), "_ahead")
-    counts = spread.groupBy("day").agg(
-        F.count_distinct(F.when(F.col("_ahead") == 0, F.col("user_id"))).alias("dau"),
-        F.count_distinct(F.when(F.col("_ahead") < 7, F.col("user_id"))).alias("wau"),
-        F.count_distinct("user_id").alias("mau"))
+    before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    windows = {"dau": 1, "wau": 7, "mau": 30}
+    changes = active.withColumn("before", before).select(F.inline(F.array(*[
+        F.struct(day.alias("day"), *[F.lit(by if name == other else 0).alias(other) for other in windows])
+        for name, length in windows.items()
+        for day, by in ((F.greatest("day", F.date_add("before", length)), 1), (F.date_add("day", length), -1))])))
+    daily = changes.groupBy("day").agg(*[F.sum(name).alias(name) for name in windows])
     span = active.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return days.join(counts, "day", "left").select(
-        "day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("dau", "wau", "mau")])
+    # One row per day.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(daily, "day", "left").select(
+        "day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(name) for name in windows])
 
 
 def retention_cohorts(logs: DataFrame) -> DataFrame:

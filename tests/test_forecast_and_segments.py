@@ -46,3 +46,18 @@ def test_habits_are_told_apart(spark):
     assert all(r["silhouette"] > 0.5 and len(r["centre"]) == 14 for r in found)
     few = spark.createDataFrame(rows[:50], "user_id long, ts timestamp, level string")
     assert segments.user_listening_clusters(few).collect() == []
+
+
+def test_artists_are_grouped_across_the_date_line(spark):
+    random = np.random.default_rng(4)
+    middles = [(-17, 179.9), (50, 10), (5, -60)]
+    rows = [(f"a{i}", float(middles[i % 3][0] + random.normal(0, 2)), float((middles[i % 3][1] + random.normal(0, 2) + 180) % 360 - 180))
+            for i in range(90)]
+    rows += [("b", None, 3.0), ("c", 95.0, 3.0), ("d", float("nan"), 1.0)]
+    found = segments.artist_location_clusters(
+        spark.createDataFrame(rows, "artist_id string, latitude double, longitude double"), range(2, 6)).collect()
+    assert len(found) == 90
+    assert len({(int(r["artist_id"][1:]) % 3, r["region"]) for r in found}) == len({r["region"] for r in found}) == 3
+    for r in found:
+        lat, lon = middles[int(r["artist_id"][1:]) % 3]
+        assert abs(r["region_latitude"] - lat) < 2 and abs((r["region_longitude"] - lon + 180) % 360 - 180) < 2

@@ -13,3 +13,21 @@ def test_churn_scores_beat_chance_on_held_out_users(spark):
     assert all(r.held_out == (r.user_id % 5 == 0) for r in rows)
     assert len({r.user_id for r in rows}) == len(rows)
     assert auc is not None and auc >= 0.5
+
+
+def test_upgrade_scores_cover_free_users(spark):
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/listen_log.parquet").select("userId", "ts", "level", "page").collect()
+    last, paid, gone = {}, set(), set()
+    for r in rows:
+        if not (r["userId"] or "").strip() or not (r["ts"] or "").strip():
+            continue
+        user, second = int(r["userId"]), int(r["ts"]) // 1000
+        if second < 1767225600:  # 2026-01-01
+            last[user] = max(last.get(user, (0, "")), (second, (r["level"] or "").strip()))
+            if (r["page"] or "").strip() == "Cancellation Confirmation":
+                gone.add(user)
+        elif second < 1769904000 and (r["level"] or "").strip() == "paid":  # 2026-02-01
+            paid.add(user)
+    scored, _ = learned.upgrade_scores(StarInputs(spark, data_dir("sf0.01")).logs)
+    assert {r["user_id"]: r["label"] for r in scored.collect()} == {
+        u: int(u in paid) for u, (_, level) in last.items() if level == "free" and u not in gone}

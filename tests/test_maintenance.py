@@ -3,8 +3,13 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
+from conftest import data_dir
+from helpers import assert_same_rows, duck
+
 from playmart.operators.components import connected_components
-from playmart.plans.maintenance import erase_user
+from playmart.plans.maintenance import catalog_incremental_merge, erase_user, incremental_log_load, month_backfill
+from playmart.plans.reference_sql import reference_sql, with_staging
 from playmart.schemas import DIM_USERS, FACT_SONGPLAYS
 from playmart.sources.parquet import read_table_at, write_table
 
@@ -36,3 +41,40 @@ def test_a_long_chain_is_one_component(spark):
     edges = spark.range(600).selectExpr("id as src", "id + 1 as dst")
     found = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert all(found[i] == (0 if i <= 600 else i) for i in range(700))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_loads_take_each_file_once_despite_a_restart(spark, scale):
+    root = data_dir(scale)
+    loaded = incremental_log_load(spark, root).cache()
+    columns = [c for c in loaded.columns if c != "loaded_on"]
+    last = dt.datetime(2026, 4, 12)
+    days = sorted(r["loaded_on"] for r in loaded.select("loaded_on").distinct().collect())
+    assert len(days) > 20 and days[-1] <= last.date()
+
+    def expected(after, until):
+        """Fact rows of the log files that landed after one time and until another."""
+        con = duck(root)
+        con.execute(f"""CREATE OR REPLACE VIEW listen_log AS SELECT * FROM '{root}/listen_log.parquet' WHERE src_path IN (
+            SELECT path FROM '{root}/landed_files.parquet' WHERE dataset = 'log'
+            AND landed_at > '{after}+00' AND landed_at <= '{until}+00')""")
+        return con.execute(with_staging(f"SELECT {', '.join(columns)} FROM fact_rows")).fetchall()
+
+    assert_same_rows(loaded.select(*columns).collect(), expected(dt.datetime(1970, 1, 1), last))
+    day = next(d for d in days if d > dt.date(2026, 1, 1))  # the first after the restart
+    midnight = dt.datetime.combine(day, dt.time())
+    assert_same_rows(loaded.where(loaded["loaded_on"] == day).select(*columns).collect(),
+                     expected(midnight - dt.timedelta(days=1), midnight))
+
+
+def test_backfilled_month_equals_the_fact(spark):
+    root = data_dir("sf0.001")
+    want = duck(root).execute(with_staging(
+        "SELECT songplay_id - min(songplay_id) OVER (), * EXCLUDE (songplay_id) FROM fact_songplays WHERE year = 2026 AND month = 1"))
+    assert_same_rows(month_backfill(spark, root).collect(), want.fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merged_catalog_equals_a_rebuild(spark, scale):
+    root = data_dir(scale)
+    assert_same_rows(catalog_incremental_merge(spark, root).collect(), duck(root).execute(reference_sql("dim_artists")).fetchall())

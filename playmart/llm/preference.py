@@ -2,13 +2,18 @@
 
 A model gives each text a strength, a weighted sum of its features; the better text of a pair
 is preferred with the logistic of the difference in strength. Weights come from pairs of one
-text labelled good and one labelled bad. The cut between the two lies at the strength below
-which the sample holds as large a share of texts as were labelled bad.
+text labelled good and one labelled bad, in which every labelled text takes part. The cut between
+the two lies at the strength below which there are as many labelled texts as were labelled bad.
+
+The texts' features are dealt into blocks. Each step of the fit adds up what the blocks' pairs say,
+so only sums of the size of the model reach the caller.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +22,12 @@ from pyspark.sql import functions as F
 
 from playmart.llm.exchange import run_starts
 from playmart.llm.words import find_words, hash_words, slices
+from playmart.operators.scratch import Scratch
 
-SAMPLE_ROWS = 20_000
+BLOCK_TEXTS = 10_000
+# A block's texts of the rarer label, which are repeated in several blocks if there are fewer.
+LEAST_TEXTS = 500
+# Pairs of all blocks together, if there are fewer texts than that.
 PAIRS = 100_000
 CUT_SCORE = 0.3
 
@@ -81,36 +90,105 @@ class PreferenceModel:
     weights: np.ndarray
     cut: float
 
+    def standardized(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -8, 8)
+
     def strength(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights
+        return self.standardized(features) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
         shifted = self.strength(features) - self.cut + np.log(CUT_SCORE / (1 - CUT_SCORE))
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3, seed: int = 7) -> PreferenceModel:
-    """Fit to ``PAIRS`` random pairs by Newton steps.
+def _block(rows: pa.Table) -> pa.Table:
+    """The features of a block's good and bad texts, in an order that doesn't depend on the rows'."""
+    x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
+    good = rows["good"].to_numpy()
+    sides = [side[np.lexsort(side.T)].tobytes() for side in (x[good], x[~good])]
+    return pa.table({name: pa.array([side], pa.binary()) for name, side in zip(("good", "bad"), sides)})
+
+
+def _blocks(rows: DataFrame, count: int, good: int) -> DataFrame:
+    """``rows`` (good, x), of which ``good`` are good, dealt into blocks that hold both labels."""
+    blocks = -(-count // BLOCK_TEXTS)
+    rarer = min(good, count - good)
+    copies = min(blocks, -(-LEAST_TEXTS * blocks // rarer))
+    times = F.when(F.col("good") == F.lit(good == rarer), copies).otherwise(1)
+    dealt = rows.select("good", "x", F.explode(F.sequence(F.lit(1), times)).alias("copy"))
+    block = F.pmod(F.xxhash64("x") + F.col("copy"), F.lit(blocks))
+    return dealt.select(block.alias("block"), "good", "x").groupBy("block").applyInArrow(_block, "good binary, bad binary")
+
+
+def _sum_of_blocks(batches: Iterator[pa.RecordBatch], numbers: Callable) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        for sides in zip(batch.column("good"), batch.column("bad")):
+            total = total + numbers(*[np.frombuffer(side.as_buffer()).reshape(-1, FEATURES) for side in sides])
+    if np.ndim(total):
+        yield pa.record_batch([pa.array([total], pa.list_(pa.float64()))], names=["total"])
+
+
+def _total(blocks: DataFrame, numbers: Callable) -> np.ndarray:
+    """Sum of ``numbers(good, bad)`` over the blocks; each task returns one row."""
+    return np.sum([r["total"] for r in blocks.mapInArrow(partial(_sum_of_blocks, numbers=numbers), "total array<double>").collect()], axis=0)
+
+
+def _moments(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    x = np.concatenate([good, bad])
+    return np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
+
+
+def _slope_and_curve(good: np.ndarray, bad: np.ndarray, model: PreferenceModel, pairs: int, seed: int) -> np.ndarray:
+    """Number of pairs, and the first and second derivatives of their likelihood by the weights."""
+    if not len(good) or not len(bad):
+        return np.zeros(1 + FEATURES + FEATURES**2)
+    random = np.random.default_rng(seed)
+    pairs = max(pairs, len(good), len(bad))
+    good, bad = (model.standardized(side)[np.concatenate(
+        [random.permutation(len(side)), random.integers(len(side), size=pairs - len(side))])] for side in (good, bad))
+    gap = good - bad
+    p = 1 / (1 + np.exp(np.clip(gap @ model.weights, -30, 30)))
+    return np.concatenate([[pairs], gap.T @ p, ((gap * (p * (1 - p))[:, None]).T @ gap).ravel()])
+
+
+def _strengths(batches: Iterator[pa.RecordBatch], model: PreferenceModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
+        yield pa.record_batch([pa.array(model.strength(x))], names=["strength"])
+
+
+def fit_preferences(rows: DataFrame, penalty: float = 1e-3, seed: int = 7) -> PreferenceModel:
+    """Fit to pairs of all ``rows`` (good boolean, x array of features) by Newton steps.
 
     Without texts of both labels there is nothing to prefer: all texts then get the same score,
     which is just enough to be accepted.
     """
-    if good.all() or not good.any():
-        return PreferenceModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), cut=-1e-9)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    x = np.clip((features - mean) / scale, -8, 8)
-    random = np.random.default_rng(seed)
-    gap = x[random.choice(np.flatnonzero(good), PAIRS)] - x[random.choice(np.flatnonzero(~good), PAIRS)]
-    weights = np.zeros(x.shape[1])
+    model = PreferenceModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), cut=-1e-9)
+    count, good = rows.agg(F.count("*"), F.count_if("good")).first()
+    if good in (0, count):
+        return model
+    scratch = Scratch(rows.sparkSession, "preferences")
+    blocks = scratch.write(_blocks(rows, count, good), "blocks")
+    n, *sums = _total(blocks, _moments)
+    model.mean, squares = np.array(sums).reshape(2, FEATURES) / n
+    model.scale = np.sqrt(np.maximum(squares - model.mean**2, 0)) + 1e-6
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ p / PAIRS - penalty * weights
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / PAIRS + penalty * np.eye(len(weights))
+        pairs, *sums = _total(blocks, partial(_slope_and_curve, model=model, pairs=PAIRS * BLOCK_TEXTS // max(count, BLOCK_TEXTS), seed=seed))
+        slope = np.array(sums[:FEATURES]) / pairs - penalty * model.weights
+        curve = np.array(sums[FEATURES:]).reshape(FEATURES, FEATURES) / pairs + penalty * np.eye(FEATURES)
         step = np.linalg.solve(curve, slope)
-        weights += step
+        model.weights = model.weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return PreferenceModel(mean, scale, weights, float(np.quantile(x @ weights, np.mean(~good))))
+    scratch.drop("blocks")
+    strengths = rows.select("x").mapInArrow(partial(_strengths, model=model), "strength double")
+    bad = count - good
+    below = strengths.agg(F.percentile_approx("strength", (bad - 0.5) / count, 100_000)).first()[0]
+    above = strengths.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    # Interpolated, as quantiles usually are.
+    model.cut = below if above is None else above - (above - below) * bad / count
+    return model
 
 
 def held_out(id_column: str) -> Column:
@@ -119,19 +197,21 @@ def held_out(id_column: str) -> Column:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", sample_rows: int = SAMPLE_ROWS) -> PreferenceModel:
-    """Fit on at most ``sample_rows`` labelled texts that aren't held out.
+                  label_column: str = "quality") -> PreferenceModel:
+    """Fit on all labelled texts that aren't held out.
 
-    The sample is the same in each run. Null labels and labels without a text are left out.
+    Null labels and labels without a text are left out. The texts' features are kept in the
+    shared work area meanwhile.
     """
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull() & ~held_out(id_column)).select(
         F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("good")).distinct()
-    known = known.orderBy(F.xxhash64("id"), "good").limit(sample_rows)
     features = F.arrow_udf(lambda text: pa.array(list(text_features(text)), pa.list_(pa.float64())), "array<double>")
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
-        F.broadcast(known), "id").select("id", "good", features("text").alias("x")).limit(2 * sample_rows).collect()
-    rows.sort(key=lambda r: (r["id"], r["good"], r["x"]))
-    return fit_preferences(np.array([r["x"] for r in rows]), np.array([r["good"] for r in rows], dtype=bool))
+    # Features are joined with labels, as they are smaller than texts.
+    texts = docs.where(~held_out(id_column)).select(F.col(id_column).alias("id"), features(text_column).alias("x"))
+    scratch = Scratch(docs.sparkSession, "labelled-texts")
+    model = fit_preferences(scratch.write(texts.join(known, "id").select("good", "x"), "features"))
+    scratch.drop("features")
+    return model
 
 
 def quality_score(model: PreferenceModel, text: str | Column) -> Column:

@@ -277,6 +277,17 @@ def test_quality_ranks_held_out_texts(spark):
             assert (row["s"] >= preference.CUT_SCORE) == (row["doc_id"] < 150)
 
 
+def test_quality_learns_from_every_label(spark):
+    """The only bad ones of 24,000 made-up texts are told apart, wherever their ids fall."""
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id").where(~preference.held_out("doc_id"))
+    bad = [r["doc_id"] for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(40).collect()]
+    is_bad = F.col("doc_id").isin(bad)
+    docs = ids.select("doc_id", F.when(is_bad, "## a** $$b ##").otherwise(F.concat(F.lit("some plain words and "), "doc_id")).alias("text"))
+    model = preference.learn_quality(docs, ids.select("doc_id", F.when(is_bad, 0).otherwise(1).alias("quality")))
+    rejected = docs.where(preference.quality_score(model, "text") < preference.CUT_SCORE)
+    assert sorted(r["doc_id"] for r in rejected.collect()) == sorted(bad)
+
+
 def test_main_text(spark):
     pages = []
     for i in range(12):

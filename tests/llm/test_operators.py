@@ -73,11 +73,11 @@ def test_groups_of_near_copies(spark):
     """Exact and default search agree on made-up groups whose members differ from each other."""
     random.seed(11)
     texts = []
-    for _ in range(3):
+    for closeness in [(25, 60)] * 3 + [(60, 120)] * 3:
         base = random.choices(range(5000), k=random.randint(40, 400))
         for _ in range(40):
             words = list(base)
-            for at in random.sample(range(len(base)), len(base) // random.randint(25, 60)):
+            for at in random.sample(range(len(base)), len(base) // random.randint(*closeness)):
                 words[at] = random.randrange(5000)
             texts.append(" ".join(map(str, words)))
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)

@@ -8,7 +8,8 @@ from conftest import data_dir
 from helpers import assert_same_rows, duck
 
 from playmart.operators.components import connected_components
-from playmart.plans.maintenance import catalog_incremental_merge, erase_user, incremental_log_load, month_backfill
+from playmart.plans.maintenance import (catalog_incremental_merge, erase_user, incremental_log_load, month_backfill,
+                                        rows_of_files)
 from playmart.plans.reference_sql import reference_sql, with_staging
 from playmart.schemas import DIM_USERS, FACT_SONGPLAYS
 from playmart.sources.parquet import read_table_at, write_table
@@ -43,6 +44,20 @@ def test_a_long_chain_is_one_component(spark):
     assert all(found[i] == (0 if i <= 600 else i) for i in range(700))
 
 
+def test_events_of_due_files_are_not_shuffled(spark):
+    """However large the listing is estimated to be."""
+    events = spark.range(100).selectExpr("id", "concat('f', id % 10) as src_path")
+    files = spark.range(3).selectExpr("concat('f', id) as path").distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = rows_of_files(events, files)
+        assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_loads_take_each_file_once_despite_a_restart(spark, scale):
     root = data_dir(scale)

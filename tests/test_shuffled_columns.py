@@ -1,5 +1,6 @@
-"""What large reports move between tasks."""
+"""What large jobs move between tasks, store and keep in memory."""
 
+from playmart.operators.joins import left_join_ignore_case
 from playmart.plans import quality
 from playmart.schemas import LOG_FIELDS
 
@@ -19,3 +20,20 @@ def test_duplicate_events_are_compared_by_digest(spark, capsys):
     plan = capsys.readouterr().out
     grouped = [line for line in plan.splitlines() if "HashAggregate" in line]
     assert grouped and not any("userAgent" in line for line in grouped)
+
+
+def test_plays_of_a_popular_song_are_not_sorted(spark, capsys):
+    """The catalog is hashed, so that a task's memory doesn't grow with the plays of one song."""
+    plays = spark.createDataFrame([("a", 1), ("A", 2), ("b", 3), (None, 4)], "song string, n long")
+    songs = spark.createDataFrame([("A", "S1"), ("a", "S2"), (None, "S3")], "title string, song_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left_join_ignore_case(plays, songs, [("song", "title")], ["song_id"])
+        assert sorted(map(tuple, joined.select("n", "song_id").collect()), key=repr) == [
+            (1, "S1"), (1, "S2"), (2, "S1"), (2, "S2"), (3, None), (4, None)]
+        joined.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

@@ -106,9 +106,7 @@ def song_transitions_from_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def song_graph_components_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    fact = StarInputs(spark, root).fact
-    ensure_checkpoint_dir(spark)
-    return song_graph_components(fact.checkpoint(eager=True))
+    return song_graph_components(StarInputs(spark, root).fact)
 
 
 def artist_pagerank_from_raw(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What large jobs move between tasks, store and keep in memory."""
 
+from conftest import data_dir
 from playmart.operators.joins import left_join_ignore_case
-from playmart.plans import quality
+from playmart.plans import graphs, quality
 from playmart.schemas import LOG_FIELDS
 
 
@@ -37,3 +38,13 @@ def test_plays_of_a_popular_song_are_not_sorted(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_song_components_store_no_whole_plays(spark, monkeypatch):
+    """Only the graph's own columns are checkpointed."""
+    stored = []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: stored.append(df.columns) or checkpoint(df, *a, **k))
+    assert graphs.song_graph_components_from_raw(spark, data_dir("sf0.001")).count() > 0
+    assert stored and not any("user_agent" in columns for columns in stored)

@@ -47,3 +47,14 @@ def test_sessions(spark, tmp_out):
     got = _run_in_parts(spark, jobs.session_summary, tmp_out)
     expected = user_sessions(stage_logs(spark.createDataFrame(FIRST + SECOND, RAW_LOG_SCHEMA)))
     assert_same_rows(got.collect(), expected.select(*got.columns).collect())
+
+
+def test_session_takes_rows_of_exactly_seven_days_ago(spark, tmp_out):
+    """Only older rows are too late. The events are made up."""
+    use_utc(spark)
+    parts = [[_event(0, "1", "1")], [_event(24 * 7, "2", "2")], [_event(0, "1", "1", song="b")], [_event(24 * 15, None, "-1")]]
+    for part in parts:
+        spark.createDataFrame(part, RAW_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_out}/in")
+        jobs.session_summary(spark.readStream.schema(RAW_LOG_SCHEMA).parquet(f"{tmp_out}/in"), f"{tmp_out}/out", f"{tmp_out}/checkpoint")
+    got = spark.read.parquet(f"{tmp_out}/out").select("user_id", "session_id", "events", "distinct_songs").collect()
+    assert_same_rows(got, [(1, 1, 2, 2), (2, 2, 1, 1)])

@@ -2,7 +2,7 @@
 
 from conftest import data_dir
 from playmart.operators.joins import left_join_ignore_case
-from playmart.plans import graphs, quality
+from playmart.plans import graphs, quality, reports
 from playmart.schemas import LOG_FIELDS
 
 
@@ -48,3 +48,20 @@ def test_song_components_store_no_whole_plays(spark, monkeypatch):
     monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: stored.append(df.columns) or checkpoint(df, *a, **k))
     assert graphs.song_graph_components_from_raw(spark, data_dir("sf0.001")).count() > 0
     assert stored and not any("user_agent" in columns for columns in stored)
+
+
+def _shuffled(frame, capsys):
+    capsys.readouterr()
+    frame.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    return [node for node in nodes if ") Exchange" in node.split("\n")[0] or ") HashAggregate" in node.split("\n")[0]]
+
+
+def test_agents_are_parsed_once_per_user(spark, capsys):
+    """Plays are counted by agent text first. The agents are made up."""
+    plays = spark.createDataFrame([(1, '"TunerApp/1 iPhone"'), (1, '"TunerApp/1 iPhone"'), (2, "TunerApp/1 iPhone"), (None, None)],
+                                  "user_id long, user_agent string")
+    found = reports.user_agent_families(plays)
+    assert sorted(map(tuple, found.select("family", "platform", "plays", "listeners").collect()), key=repr) == [
+        ("app", "iPhone", 3, 2), (None, None, 1, 0)]
+    assert any("user_agent" in node for node in _shuffled(found, capsys))

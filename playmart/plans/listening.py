@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_start
-from playmart.functions.text import upper_key
+from playmart.functions.text import fields_digest, upper_key
 from playmart.plans import star
 from playmart.plans.context import StarInputs
-from playmart.plans.staging import stage_logs
-from playmart.schemas import LOG_FIELDS
+from playmart.plans.staging import stage
+from playmart.schemas import LOG_FIELDS, LOG_STAGING
 from playmart.sources.tables import raw_logs
 
 DAY_SECONDS = 86_400
@@ -105,10 +105,11 @@ def artist_royalty_shares(events: DataFrame, staged_songs: DataFrame) -> DataFra
     of the catalog records that match it. ``pro_rata_share`` weighs plays equally,
     ``user_centric_share`` listeners.
     """
-    unique = events.select(*LOG_FIELDS).where(F.trim("page") == star.PLAY_PAGE).distinct()
-    plays = star.plays(stage_logs(unique)).where("user_id is not null").groupBy(
-        month_start("ts").alias("month"), "user_id", upper_key("artist").alias("name"), upper_key("song").alias("title")).agg(
-        F.count("*").alias("plays"))
+    digested = events.where(F.trim("page") == star.PLAY_PAGE).withColumn("event", fields_digest(LOG_FIELDS))
+    # Equal events have equal columns, so these are all that is shuffled to find them.
+    unique = star.plays(stage(digested, LOG_STAGING, keep=["event"])).where("user_id is not null").select(
+        "event", month_start("ts").alias("month"), "user_id", upper_key("artist").alias("name"), upper_key("song").alias("title")).distinct()
+    plays = unique.groupBy("month", "user_id", "name", "title").agg(F.count("*").alias("plays"))
     records = staged_songs.where("artist_id is not null").groupBy(
         upper_key("artist_name").alias("name"), upper_key("title").alias("title")).agg(F.collect_set("artist_id").alias("artists"))
     parts = plays.join(records, ["name", "title"]).select(

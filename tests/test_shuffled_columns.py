@@ -2,8 +2,10 @@
 
 from conftest import data_dir
 from playmart.operators.joins import left_join_ignore_case
-from playmart.plans import graphs, quality, reports
+from playmart.plans import graphs, listening, quality, reports
+from playmart.plans.context import StarInputs
 from playmart.schemas import LOG_FIELDS
+from playmart.sources.tables import raw_logs
 
 
 def test_duplicate_events_are_compared_by_digest(spark, capsys):
@@ -57,6 +59,13 @@ def _shuffled(frame, capsys):
     return [node for node in nodes if ") Exchange" in node.split("\n")[0] or ") HashAggregate" in node.split("\n")[0]]
 
 
+def test_royalty_shares_find_equal_plays_by_digest(spark, capsys):
+    root = data_dir("sf0.001")
+    shares = listening.artist_royalty_shares(raw_logs(spark, root), StarInputs(spark, root).songs)
+    nodes = _shuffled(shares, capsys)
+    assert nodes and not any("userAgent" in node for node in nodes)
+
+
 def test_agents_are_parsed_once_per_user(spark, capsys):
     """Plays are counted by agent text first. The agents are made up."""
     plays = spark.createDataFrame([(1, '"TunerApp/1 iPhone"'), (1, '"TunerApp/1 iPhone"'), (2, "TunerApp/1 iPhone"), (None, None)],

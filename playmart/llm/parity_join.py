@@ -28,7 +28,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.exchange import deal, gather, regroup, run_starts
@@ -41,6 +41,7 @@ PERCENT = 75
 KEYS = 64
 SKETCH_BITS = 1024
 ROUNDS = 2
+CHOICES = 4
 CROWDED = 20
 FEW = 3
 _HASH_BITS = np.uint64(53)
@@ -219,12 +220,14 @@ def _shares(keys: DataFrame, components: DataFrame, turn: int) -> DataFrame:
     """For each key in several components: its part in each (component, one member) and in the largest (main).
 
     ``keys`` has an array of keys per text, so that texts, not keys, are joined with components.
-    The member stands for its component; which one it is changes with the key and with ``turn``.
+    The member stands for its component. Which one it is changes with ``turn`` and, in ``CHOICES`` ways,
+    with the key, so that components with many common keys still make few pairs.
     """
     placed = keys.join(components, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), F.explode("keys").alias("key"))
+    choice = F.pmod("key", F.lit(CHOICES))
     parts = placed.groupBy("key", "component").agg(
-        F.count("*").alias("members"), F.min(F.struct(F.xxhash64("key", "node", F.lit(turn)), "node"))["node"].alias("one"))
+        F.count("*").alias("members"), F.min(F.struct(F.xxhash64(choice, "node", F.lit(turn)), "node"))["node"].alias("one"))
     by_key = parts.groupBy("key").agg(F.max(F.struct("members", "component", "one")).alias("main"), F.count("*").alias("components"))
     return parts.join(by_key.where("components > 1"), "key")
 
@@ -232,12 +235,16 @@ def _shares(keys: DataFrame, components: DataFrame, turn: int) -> DataFrame:
 def _with_main(shares: DataFrame, last: bool) -> DataFrame:
     """One text of each component beside one of the larger component with which it shares most keys.
 
-    The ``last`` time there is such a pair for each key, so that a text of a large group that has
-    no link with one member has a chance with many others.
+    The ``last`` time there is a pair for each member that stands for a component, so that a text of a
+    large group that has no link with one member has a chance with others. Components with
+    at most ``FEW`` keys in common are left to the comparison of all that is still apart.
     """
     outside = shares.where("component != main.component")
     if last:
-        return outside.selectExpr("main.one as a", "one as b").distinct()
+        pairs = outside.groupBy("component", "main.component", "main.one", F.col("one").alias("b")).agg(
+            F.count("*").alias("keys")).toDF("component", "larger", "a", "b", "keys")
+        common = F.sum("keys").over(Window.partitionBy("component", "larger"))
+        return pairs.withColumn("common", common).where(F.col("common") > FEW).select("a", "b").distinct()
     between = outside.groupBy("component", "main.component").agg(
         F.count("*").alias("keys"), F.min(F.struct("key", "main.one", F.col("one").alias("other"))).alias("pair")).toDF(
         "component", "larger", "keys", "pair")

@@ -69,6 +69,14 @@ def test_near_duplicates(docs, rows, exact):
         (doc, len(s), min(least[c], default=None) if s else doc) for (doc, _), s, c in zip(rows, sets, component)])
 
 
+def test_many_common_keys_make_few_pairs(spark):
+    """A text is compared with few members of a group, however many keys it shares with them."""
+    keys = spark.createDataFrame([(node, list(range(60))) for node in range(1, 61)], "node long, keys array<long>")
+    components = spark.createDataFrame([(node, 1) for node in range(1, 60)], "node long, component long")
+    pairs = parity_join._with_main(parity_join._shares(keys, components, 1), last=True).collect()
+    assert 1 <= len(pairs) <= parity_join.CHOICES and {p["b"] for p in pairs} == {60}
+
+
 def test_groups_of_near_copies(spark):
     """Exact and default search agree on made-up groups whose members differ from each other."""
     random.seed(11)

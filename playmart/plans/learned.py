@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_day
+from playmart.operators.scratch import Scratch
 from playmart.plans.context import StarInputs
 from playmart.session import new_run_dir
 
@@ -44,10 +45,14 @@ def behaviour_features(logs: DataFrame, until: dt.datetime) -> DataFrame:
 
 
 def _scores(features: DataFrame, positives: DataFrame, holdout_mod: int) -> tuple[DataFrame, float | None]:
-    """Chance of each user in ``features`` to be among ``positives``, learned from those not held out."""
+    """Chance of each user in ``features`` to be among ``positives``, learned from those not held out.
+
+    The features are stored, because learning, scoring and judging read them several times.
+    """
     data = features.join(positives.select("user_id").distinct().withColumn("_positive", F.lit(1)), "user_id", "left").select(
         "*", F.coalesce("_positive", F.lit(0)).cast("int").alias("label"),
         (F.pmod("user_id", F.lit(holdout_mod)) == 0).alias("held_out"))
+    data = Scratch(features.sparkSession, "user-features").write(data, "data")
     inputs = [c for c in features.columns if c not in ("user_id", "_cancelled_before", "_level")]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw", handleInvalid="keep"),

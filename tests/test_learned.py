@@ -1,6 +1,10 @@
 """The churn model: population, labels and held-out ranking quality."""
 
+import datetime as dt
+
+import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from playmart.plans import learned
 from playmart.plans.context import StarInputs
@@ -31,3 +35,22 @@ def test_upgrade_scores_cover_free_users(spark):
     scored, _ = learned.upgrade_scores(StarInputs(spark, data_dir("sf0.01")).logs)
     assert {r["user_id"]: r["label"] for r in scored.collect()} == {
         u: int(u in paid) for u, (_, level) in last.items() if level == "free" and u not in gone}
+
+
+@pytest.mark.parametrize("scores", [learned.churn_scores])
+def test_log_is_read_once_for_features_and_once_for_labels(spark, scores):
+    """Learning, scoring and judging use stored features. The users are made up."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(page):
+        read.add(1)
+        return page
+
+    days = [dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)]
+    rows = [(user, day, user * 10 + i, "paid" if i and user % 2 else "free",
+             "Cancellation Confirmation" if i and user % 2 else "NextSong") for user in range(40) for i, day in enumerate(days)]
+    logs = spark.createDataFrame(rows, "user_id long, ts timestamp, session_id long, level string, page string")
+    scored, _ = scores(logs.withColumn("page", counted.asNondeterministic()("page")))
+    assert scored.count() == 40
+    assert read.value <= 2 * len(rows)

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_day
@@ -26,8 +26,8 @@ FEATURE_PAGES = ["NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add
                  "Roll Advert", "Downgrade", "Upgrade", "Help", "Error", "Settings", "Cancel"]
 
 
-def behaviour_features(logs: DataFrame, until: dt.datetime) -> DataFrame:
-    """Per user, from rows before ``until``: page counts, activity span and level mix."""
+def behaviour_features(logs: DataFrame, until: dt.datetime, *more: Column) -> DataFrame:
+    """Per user, from rows before ``until``: page counts, activity span, level mix and ``more`` aggregates."""
     rows = logs.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
                       & (F.col("ts") < F.lit(until).cast("timestamp")))
     end = F.lit(until).cast("timestamp")
@@ -41,7 +41,7 @@ def behaviour_features(logs: DataFrame, until: dt.datetime) -> DataFrame:
              F.avg(F.when(F.col("level") == "paid", 1.0).otherwise(0.0)).alias("paid_share"),
              F.max(F.when(F.col("page") == CANCEL_PAGE, F.lit(1)).otherwise(F.lit(0)))
              .alias("_cancelled_before")]
-    return rows.groupBy("user_id").agg(*aggs)
+    return rows.groupBy("user_id").agg(*aggs, *more)
 
 
 def _scores(features: DataFrame, positives: DataFrame, holdout_mod: int) -> tuple[DataFrame, float | None]:
@@ -93,10 +93,8 @@ def upgrade_scores(logs: DataFrame, start: dt.datetime = dt.datetime(2026, 1, 1,
     """Score users whose last event before ``start`` was at the free level by their chance to
     have a paid event in [start, end). At equal times "free" counts as the earlier one. Otherwise
     like :func:`churn_scores`."""
-    before = logs.where(F.col("ts") < F.lit(start).cast("timestamp")).groupBy("user_id").agg(
-        F.max(F.struct("ts", "level"))["level"].alias("_level"))
-    features = behaviour_features(logs, start).where(F.col("_cancelled_before") == 0).join(
-        before.where(F.col("_level") == "free"), "user_id")
+    last_level = F.max(F.struct("ts", "level"))["level"].alias("_level")
+    features = behaviour_features(logs, start, last_level).where("_cancelled_before = 0 and _level = 'free'")
     return _scores(features, _between(logs, start, end).where(F.col("level") == "paid"), holdout_mod)
 
 

@@ -37,7 +37,7 @@ def test_upgrade_scores_cover_free_users(spark):
         u: int(u in paid) for u, (_, level) in last.items() if level == "free" and u not in gone}
 
 
-@pytest.mark.parametrize("scores", [learned.churn_scores])
+@pytest.mark.parametrize("scores", [learned.churn_scores, learned.upgrade_scores])
 def test_log_is_read_once_for_features_and_once_for_labels(spark, scores):
     """Learning, scoring and judging use stored features. The users are made up."""
     read = spark.sparkContext.accumulator(0)
